@@ -151,21 +151,26 @@ def team_mean_ratings(ratings_ids: DataFrame) -> DataFrame:
                       "seasons")
 
 
-def team_season_ratings(team_seasons: DataFrame, ratings_ids: DataFrame, means: DataFrame) -> DataFrame:
-    """The rating of each (Season, TeamID): that season's row, else the all-season mean.
+def attach_season_ratings(base: DataFrame, ratings_ids: DataFrame, means: DataFrame) -> DataFrame:
+    """Add rated_this_season, AdjO, AdjD, AdjEM to rows keyed by (Season, TeamID).
 
-    The fallback is taken when the season's row is absent, not when its values are null.
+    A row takes that season's ratings when the team has a ratings row that season (even
+    with null values), else the team's all-season mean, else nulls. The fallback fires
+    on an absent row, not on a null value.
     """
     season = ratings_ids.select("Season", "TeamID", F.lit(True).alias("_found"),
                                 *[F.col(v).alias(f"_s_{v}") for v in RATING_VALUES])
     mean = means.select("TeamID", *[F.col(v).alias(f"_m_{v}") for v in RATING_VALUES])
     found = F.coalesce(F.col("_found"), F.lit(False))
-    return (team_seasons.select("Season", "TeamID")
-            .join(season, ["Season", "TeamID"], "left")
-            .join(mean, "TeamID", "left")
-            .select("Season", "TeamID", found.alias("rated_this_season"),
-                    *[F.when(found, F.col(f"_s_{v}")).otherwise(F.col(f"_m_{v}")).alias(v)
-                      for v in RATING_VALUES]))
+    joined = base.join(season, ["Season", "TeamID"], "left").join(mean, "TeamID", "left")
+    return joined.select(*base.columns, found.alias("rated_this_season"),
+                         *[F.when(found, F.col(f"_s_{v}")).otherwise(F.col(f"_m_{v}")).alias(v)
+                           for v in RATING_VALUES])
+
+
+def team_season_ratings(team_seasons: DataFrame, ratings_ids: DataFrame, means: DataFrame) -> DataFrame:
+    """The rating of each (Season, TeamID): that season's row, else the all-season mean."""
+    return attach_season_ratings(team_seasons.select("Season", "TeamID"), ratings_ids, means)
 
 
 def page_audit(pages: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
         self._cache: dict[str, DataFrame] = {}
+        self.clean_override: DataFrame | None = None
+        self.ratings_override: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -43,6 +45,8 @@ class Inputs:
 
     # derived tables -------------------------------------------------------------
     def clean_games(self) -> DataFrame:
+        if self.clean_override is not None:
+            return self.clean_override
         return gm.clean_games(self.games)
 
     def team_games(self) -> DataFrame:
@@ -52,6 +56,8 @@ class Inputs:
         return ss.records(self.team_games())
 
     def ratings(self) -> DataFrame:
+        if self.ratings_override is not None:
+            return self.ratings_override
         return rt.build_ratings(self.rating_pages, self.aliases)
 
     def ratings_ids(self) -> DataFrame:
@@ -65,8 +71,8 @@ class Inputs:
 
     def profiles(self, compat: bool = False) -> DataFrame:
         prof = ss.season_profiles(self.team_games(), compat=compat)
-        ratings = self.season_ratings(prof).drop("rated_this_season")
-        return prof.join(ratings, ["Season", "TeamID"], "left")
+        ids = self.ratings_ids()
+        return rt.attach_season_ratings(prof, ids, rt.team_mean_ratings(ids)).drop("rated_this_season")
 
     def final_rankings(self) -> DataFrame:
         return rk.final_rankings(self.rankings)

@@ -152,6 +152,14 @@ _IS_LEFT = ("regexp_matches(regexp_extract({c}, '(?is)^<td\\b([^>]*)>', 1), "
             "'(?is)\\bclass\\s*=\\s*\"(?:[^\"]*\\s)?td-left(?:\\s[^\"]*)?\"')")
 _TEAM_LINK = "(?is)<a\\b[^>]*\\bhref\\s*=\\s*\"[^\"]*team\\.php\\?team=[^\"]+\"[^>]*>(.*?)</a>"
 
+def _half_even_mean(v: str) -> str:
+    """Exact mean of micro-unit integers, rounded to hundredths with ties to even."""
+    d = f"(10000 * n_{v})"
+    q, r = f"(abs(s_{v}) // {d})", f"(abs(s_{v}) % {d})"
+    rounded = f"({q} + CASE WHEN 2 * {r} > {d} THEN 1 WHEN 2 * {r} = {d} THEN {q} % 2 ELSE 0 END)"
+    return f"CASE WHEN n_{v} > 0 THEN sign(s_{v}) * CAST({rounded} AS DOUBLE) / 100 END AS {v}"
+
+
 RATINGS_CTE = f"""
 latest AS (SELECT url, arg_max(html, fetched_at) AS html FROM rating_pages GROUP BY url),
 trs AS (SELECT url, TRY_CAST(regexp_extract(url, '[?&]y=([0-9]+)', 1) AS INTEGER) AS Season,
@@ -169,13 +177,16 @@ ratings AS (
   SELECT r.url, r.Season, coalesce(a.canonical, r.TeamName) AS TeamName, AdjO, AdjD, AdjEM
   FROM raw_rows r LEFT JOIN aliases a ON r.TeamName = a.alias),
 rids AS (SELECT r.Season, t.TeamID, r.TeamName, AdjO, AdjD, AdjEM FROM ratings r JOIN teams t USING (TeamName)),
-means AS (
-  SELECT TeamID,
-         CAST(round_even(avg(CAST(AdjO AS DECIMAL(20,6))), 2) AS DOUBLE) AS AdjO,
-         CAST(round_even(avg(CAST(AdjD AS DECIMAL(20,6))), 2) AS DOUBLE) AS AdjD,
-         CAST(round_even(avg(CAST(AdjEM AS DECIMAL(20,6))), 2) AS DOUBLE) AS AdjEM,
-         count(*) AS seasons
-  FROM rids GROUP BY TeamID)"""
+micro AS (
+  SELECT TeamID, """ + ", ".join(
+    f"CAST(CAST({v} AS DECIMAL(20,6)) * 1000000 AS BIGINT) AS {v}" for v in ("AdjO", "AdjD", "AdjEM")) + """
+  FROM rids),
+sums AS (
+  SELECT TeamID, count(*) AS seasons, """ + ", ".join(
+    f"CAST(sum({v}) AS HUGEINT) AS s_{v}, count({v}) AS n_{v}" for v in ("AdjO", "AdjD", "AdjEM")) + """
+  FROM micro GROUP BY TeamID),
+means AS (SELECT TeamID, """ + ", ".join(_half_even_mean(v) for v in ("AdjO", "AdjD", "AdjEM")) + """, seasons
+  FROM sums)"""
 
 BUILD_RATINGS = "WITH " + RATINGS_CTE + "\nSELECT Season, TeamName, AdjO, AdjD, AdjEM FROM ratings"
 RATINGS_FROM_SEASON_FILES = BUILD_RATINGS
