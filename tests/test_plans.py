@@ -13,6 +13,12 @@ def test_training_plan_stays_in_the_jvm(spark, small_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_profile_scan_prunes_columns(spark, small_dir):
-    plan = physical(Inputs(spark, small_dir).records())
-    assert "ReadSchema" in plan and "loaded_at" in plan
+def test_snapshot_filter_reaches_the_scan(spark, small_dir):
+    plan = physical(Inputs(spark, small_dir).final_rankings())
+    assert "PushedFilters" in plan and "RankingDayNum" in plan.split("PushedFilters")[1].split("]")[0]
+
+
+def test_seed_scan_reads_only_its_columns(spark, small_dir):
+    from pyspark.sql import functions as F
+    plan = physical(Inputs(spark, small_dir).seeds.select("Season").where(F.col("Season") > 2002))
+    assert "ReadSchema: struct<Season:int>" in plan
