@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.operators.games import invalid_reasons
+from courtside.operators.games import by_game, is_invalid
 from courtside.schemas import GAME_COLUMNS
 
 LATE_MONTH = 5
@@ -20,11 +20,11 @@ def game_ingest_audit(raw: DataFrame) -> DataFrame:
     One aggregation per game identity (partially combined before its shuffle) reduces
     the raw rows to one row per game; a second, per-season aggregation counts them.
     """
-    per_game = raw.groupBy(*GAME_COLUMNS).agg(
+    per_game = by_game(raw).groupBy(*GAME_COLUMNS).agg(
         F.count(F.lit(1)).alias("raw"),
         F.count_distinct("loaded_at").alias("distinct_raw"),
         F.min("loaded_at").alias("first_loaded_at"))
-    per_game = per_game.withColumn("valid", F.size(invalid_reasons()) == 0)
+    per_game = per_game.withColumn("valid", ~is_invalid())
     cutoff = F.make_timestamp(F.col("Season"), F.lit(LATE_MONTH), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     valid = F.col("valid")
     return per_game.groupBy("Season").agg(

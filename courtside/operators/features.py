@@ -80,23 +80,30 @@ def complete(df: DataFrame) -> DataFrame:
 def correlation(features: DataFrame) -> DataFrame:
     """Pearson r of every ordered feature pair over pairwise-complete rows.
 
-    Each row emits its 231 unordered pairs (diagonal included); a partial aggregate per
-    map task collapses them before the shuffle, and the mirrored pairs are added at the
-    end, so the work is linear in the rows.
+    Each row emits its 231 unordered pairs (diagonal included) through one
+    ``transform`` over constant index arrays; a partial aggregate per map task
+    collapses them before the shuffle, and the mirrored pairs are added at the end, so
+    the work is linear in the rows.
     """
     names = list(FEATURES)
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
-    arr = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                             F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-                    for a, b in pairs])
-    long = features.select(F.inline(arr))
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    values = F.array(*[F.col(f).cast("double") for f in names])
+    left = F.array(*[F.lit(i) for i, _ in pairs])
+    right = F.array(*[F.lit(j) for _, j in pairs])
+    long = features.select(values.alias("v")).select(F.inline(F.transform(
+        F.sequence(F.lit(0), F.lit(len(pairs) - 1)),
+        lambda k: F.struct(F.get(left, k).alias("i"), F.get(right, k).alias("j"),
+                           F.get(F.col("v"), F.get(left, k)).alias("x"),
+                           F.get(F.col("v"), F.get(right, k)).alias("y")))))
     r = F.try_divide(F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x")))
-    stats = long.groupBy("a", "b").agg(
+    stats = long.groupBy("i", "j").agg(
         F.regr_count("y", "x").alias("n"),
         F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"))
-    mirrored = stats.where(F.col("a") != F.col("b")).select(
+    name = F.array(*[F.lit(n) for n in names])
+    named = stats.select(F.get(name, F.col("i")).alias("a"), F.get(name, F.col("j")).alias("b"), "n", "r")
+    mirrored = named.where(F.col("a") != F.col("b")).select(
         F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
-    out = stats.unionByName(mirrored)
+    out = named.unionByName(mirrored)
     return out.select("a", "b", F.col("n").cast("bigint"), F.when(F.col("n") >= 2, F.col("r")).alias("r"))
 
 

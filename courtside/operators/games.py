@@ -40,6 +40,18 @@ def _side_checks(s: str) -> list[Column]:
 
 def invalid_reasons() -> Column:
     """Array of rule names a game breaks; empty for a valid game."""
+    return F.array_compact(F.array(*invalid_reasons_list()))
+
+
+def is_invalid() -> Column:
+    """True when the game breaks any rule; a plain predicate that compiles with the scan."""
+    cond = F.lit(False)
+    for check in invalid_reasons_list():
+        cond = cond | check.isNotNull()
+    return cond
+
+
+def invalid_reasons_list() -> list[Column]:
     checks: list[Column] = []
     for s in SIDES:
         checks += _side_checks(s)
@@ -47,18 +59,30 @@ def invalid_reasons() -> Column:
         F.when(F.coalesce(F.col("WScore") <= F.col("LScore"), F.lit(False)), F.lit("WScore<=LScore")),
         F.when(F.coalesce(F.col("WTeamID") == F.col("LTeamID"), F.lit(False)), F.lit("WTeamID=LTeamID")),
     ]
-    return F.array_compact(F.array(*checks))
+    return checks
 
 
 def with_validity(raw: DataFrame) -> DataFrame:
     """Adds ``reason``: the broken rules joined by ';', or null for a valid game."""
     reasons = invalid_reasons()
-    return raw.withColumn("reason", F.when(F.size(reasons) > 0, F.array_join(reasons, ";")))
+    return raw.withColumn("reason", F.when(is_invalid(), F.array_join(reasons, ";")))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """One row per raw row of an invalid game, with the rules it breaks."""
-    return with_validity(raw).where(F.col("reason").isNotNull())
+    return with_validity(raw.where(is_invalid()))
+
+
+def by_game(rows: DataFrame) -> DataFrame:
+    """Hash-partition raw rows on the game identity.
+
+    The following per-game aggregation needs exactly this distribution, so the
+    repartition takes the place of the aggregation's own exchange rather than adding
+    one; an explicit partition count keeps the validation and collapse spread over all
+    tasks even when the input arrives as a single file.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, *GAME_COLUMNS)
 
 
 def collapse_deliveries(rows: DataFrame) -> DataFrame:
@@ -71,7 +95,7 @@ def collapse_deliveries(rows: DataFrame) -> DataFrame:
 
 def clean_games(raw: DataFrame) -> DataFrame:
     """Valid games, each once, with ``first_loaded_at`` and ``deliveries``."""
-    valid = with_validity(raw).where(F.col("reason").isNull()).drop("reason")
+    valid = by_game(raw).where(~is_invalid())
     return collapse_deliveries(valid).select(*GAME_COLUMNS, "first_loaded_at", "deliveries")
 
 

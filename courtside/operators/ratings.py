@@ -23,17 +23,29 @@ LEFT_CELLS_PER_ROW = 8
 RATING_VALUES = ("AdjO", "AdjD", "AdjEM")
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Hash-partition pages by url over all cores before the text extraction.
+
+    Extraction is CPU work per page; a handful of large pages stored in one file would
+    otherwise be parsed by a single task. Grouping by url afterwards reuses this
+    partitioning.
+    """
+    spark = pages.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return pages.repartition(n, "url")
+
+
 def latest_pages(pages: DataFrame) -> DataFrame:
     """Each url once, as last fetched."""
     latest = F.max_by(F.struct("html", "fetched_at"), "fetched_at")
-    return (pages.groupBy("url").agg(latest.alias("p"))
+    return (spread_pages(pages).groupBy("url").agg(latest.alias("p"))
             .select("url", F.col("p.html").alias("html"), F.col("p.fetched_at").alias("fetched_at")))
 
 
 def rating_cells(pages: DataFrame) -> DataFrame:
     """Every td cell of every page in document order: url, Season, pos, is_left, text."""
-    cells = pages.select("url", H.season_from_url(F.col("url")).alias("Season"),
-                         F.posexplode(H.td_cells(F.col("html"))).alias("pos", "cell"))
+    cells = spread_pages(pages).select("url", H.season_from_url(F.col("url")).alias("Season"),
+                                       F.posexplode(H.td_cells(F.col("html"))).alias("pos", "cell"))
     return cells.select("url", "Season", F.col("pos").cast("int"),
                         H.cell_is_left(F.col("cell")).alias("is_left"),
                         H.cell_text(F.col("cell")).alias("text"))
@@ -41,8 +53,8 @@ def rating_cells(pages: DataFrame) -> DataFrame:
 
 def rating_team_links(pages: DataFrame) -> DataFrame:
     """Team-link names of each page in document order: url, Season, pos, TeamName."""
-    links = pages.select("url", H.season_from_url(F.col("url")).alias("Season"),
-                         F.posexplode(H.team_links(F.col("html"))).alias("pos", "link"))
+    links = spread_pages(pages).select("url", H.season_from_url(F.col("url")).alias("Season"),
+                                       F.posexplode(H.team_links(F.col("html"))).alias("pos", "link"))
     return links.select("url", "Season", F.col("pos").cast("int"),
                         H.inner_text(F.col("link")).alias("TeamName"))
 
@@ -65,8 +77,8 @@ def page_ratings_raw(pages: DataFrame) -> DataFrame:
     adj_d = F.filter(left, lambda c, i: i % LEFT_CELLS_PER_ROW == 1)
     zipped = F.arrays_zip(names.alias("TeamName"), _texts(adj_o).alias("AdjO"),
                           _texts(adj_d).alias("AdjD"), _texts(em).alias("AdjEM"))
-    rows = pages.select("url", H.season_from_url(F.col("url")).alias("Season"),
-                        F.posexplode(zipped).alias("pos", "r"))
+    rows = spread_pages(pages).select("url", H.season_from_url(F.col("url")).alias("Season"),
+                                      F.posexplode(zipped).alias("pos", "r"))
     return rows.select("url", "Season", F.col("pos").cast("int"), F.col("r.TeamName").alias("TeamName"),
                        *[parse_number(F.col(f"r.{v}")).alias(v) for v in RATING_VALUES])
 
