@@ -7,7 +7,7 @@ measured size allows, otherwise it shuffles both sides on that key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.seeds import seed_lines
@@ -18,6 +18,9 @@ FIRST_FEATURE_SEASON = 2003
 
 PROFILE_FEATURES = [f for f in FEATURES if f not in ("Seed", "OrdinalRank")]
 
+MEAN_DECIMAL = "decimal(38,12)"
+"""Exact type in which feature means are summed."""
+
 
 def team_features(seeds: DataFrame, finals: DataFrame, profiles: DataFrame,
                   first_season: int = FIRST_FEATURE_SEASON) -> DataFrame:
@@ -107,6 +110,31 @@ def correlation(features: DataFrame) -> DataFrame:
     return out.select("a", "b", F.col("n").cast("bigint"), F.when(F.col("n") >= 2, F.col("r")).alias("r"))
 
 
+def season_drift(features: DataFrame) -> DataFrame:
+    """Per season and feature among seeded teams: known values, mean, population
+    deviation, and the change of the mean from the season before.
+
+    A rating source or schedule change shows up as a jump in ``mean_change`` or a
+    change of spread. The 21 features are turned into (feature, value) rows by one
+    ``inline`` pass and aggregated with a partial aggregate before the shuffle; the
+    season-over-season change is a window over one feature's seasons, a few dozen rows.
+
+    Means are summed as decimals (values to 12 places), so they are exact and do not
+    depend on how rows are split into partitions; a floating-point sum would change in
+    its last bits with the partition layout. Values that are not finite are left out.
+    """
+    values = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+                       for f in FEATURES])
+    exact = F.col("value").try_cast(MEAN_DECIMAL)
+    stats = (features.select("Season", F.inline(values))
+             .groupBy("Season", "feature")
+             .agg(F.count(exact).alias("n"), F.avg(exact).alias("mean"),
+                  F.stddev_pop(F.when(exact.isNotNull(), F.col("value"))).alias("std")))
+    previous = F.lag("mean").over(Window.partitionBy("feature").orderBy("Season"))
+    return stats.select("Season", "feature", "n", F.col("mean").cast("double").alias("mean"), "std",
+                        (F.col("mean") - previous).cast("double").alias("mean_change"))
+
+
 def matchup_keys(matchups: DataFrame) -> DataFrame:
     """Split ids of the form '<season>_<team1>_<team2>' into integer columns."""
     parts = F.split("ID", "_")

@@ -377,6 +377,20 @@ cells AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(label, predict
 SELECT c.label, c.prediction, count(s.label) AS n FROM cells c
 LEFT JOIN s ON s.label = c.label AND s.prediction = c.prediction GROUP BY 1, 2"""
 
+# Feature means are exact: decimal sums divided as integers in units of 1e-22.
+SEASON_FEATURE_DRIFT = "WITH " + TEAM_FEATURES_CTE + """,
+long AS (""" + "\n  UNION ALL ".join(
+        f"SELECT Season, '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM tf" for f in _FEATURES) + """),
+dec AS (SELECT Season, feature, value, TRY_CAST(value AS DECIMAL(38,12)) AS d FROM long),
+st AS (SELECT Season, feature, count(d) AS n, stddev_pop(CASE WHEN d IS NOT NULL THEN value END) AS std,
+              CASE WHEN count(d) > 0
+                   THEN (CAST(sum(d) * 1000000000000 AS HUGEINT) * 10000000000) // count(d) END AS m22
+       FROM dec GROUP BY Season, feature)
+SELECT Season, feature, n, CAST(CAST(m22 AS VARCHAR) || 'e-22' AS DOUBLE) AS mean, std,
+       CAST(CAST(m22 - lag(m22) OVER (PARTITION BY feature ORDER BY Season) AS VARCHAR) || 'e-22' AS DOUBLE)
+         AS mean_change
+FROM st"""
+
 QUERIES = {
     "clean_games": CLEAN_GAMES,
     "game_ingest_audit": GAME_INGEST_AUDIT,
@@ -408,6 +422,7 @@ QUERIES = {
     "build_training_set": BUILD_TRAINING_SET,
     "season_split": SEASON_SPLIT,
     "matchup_features": MATCHUP_FEATURES,
+    "season_feature_drift": SEASON_FEATURE_DRIFT,
     "incomplete_feature_rows": INCOMPLETE_FEATURE_ROWS,
     "matchup_picks": MATCHUP_PICKS,
     "seed_baseline_scores": SEED_BASELINE_SCORES,

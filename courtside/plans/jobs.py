@@ -228,6 +228,12 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.correlation(Inputs(spark, data_dir).team_features())
 
 
+def season_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, how each team feature is spread among seeded teams and how its mean
+    moved from the season before, to spot changes in rating sources or schedules."""
+    return feat.season_drift(Inputs(spark, data_dir).team_features())
+
+
 def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return feat.matchup_features(inp.matchups, inp.team_features())
@@ -265,9 +271,13 @@ def read_training(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole feature job, from raw tables to the written, mirrored training table."""
+    """The whole feature job, from raw tables to the written, mirrored training table.
+
+    The ratings and clean games are written first and read back, so the training table
+    is built from the published stage outputs instead of parsing pages and de-duplicating
+    box scores a second time."""
     inp = Inputs(spark, data_dir)
     out = run_dir(spark, data_dir, "training")
-    write_ratings(spark, inp.rating_pages, inp.aliases, f"{out}/ratings")
-    write_clean_games(spark, inp.games, f"{out}/games")
+    inp.ratings_override = write_ratings(spark, inp.rating_pages, inp.aliases, f"{out}/ratings")
+    inp.clean_override = write_clean_games(spark, inp.games, f"{out}/games")
     return write_training_set(spark, inp, out)

@@ -15,19 +15,33 @@ from courtside.plans.common import Inputs, run_dir
 from courtside.schemas import FEATURES
 from courtside.session import checkpoint_dir
 
+_FEATURES: dict[tuple[int, str], DataFrame] = {}
 _TRAINING: dict[tuple[int, str], DataFrame] = {}
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training set of a data set, computed once per session and checkpointed.
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 21 team features of every seeded team-season, computed once per session and
+    checkpointed.
 
-    The checkpoint lives in the session's checkpoint directory (shared storage on a
-    cluster), so later jobs read it instead of recomputing the whole feature plan.
+    Both the training set and the matchups to forecast are built from this table, so
+    the feature plan (box scores, rating pages, rankings) runs once. The checkpoint lives
+    in the session's checkpoint directory (shared storage on a cluster) and cuts the
+    lineage back to the raw tables.
     """
     key = (id(spark), data_dir)
-    if key not in _TRAINING:
+    if key not in _FEATURES:
         checkpoint_dir(spark)
-        _TRAINING[key] = Inputs(spark, data_dir).training_set().checkpoint()
+        _FEATURES[key] = Inputs(spark, data_dir).team_features().checkpoint()
+    return _FEATURES[key]
+
+
+def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mirrored training set of a data set, computed once per session from the
+    checkpointed feature table and checkpointed itself."""
+    key = (id(spark), data_dir)
+    if key not in _TRAINING:
+        features = feature_table(spark, data_dir)
+        _TRAINING[key] = feat.training_set(Inputs(spark, data_dir).tourney, features).checkpoint()
     return _TRAINING[key]
 
 
@@ -144,6 +158,14 @@ def gradient_boosting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out_scores(spark, data_dir, "gradient_boosting")
 
 
+def upset_probability_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability of held-out tournament forecasts: the logistic model fitted on the
+    train seasons scores the test seasons, and its probabilities are bucketed against
+    the outcomes. Each game appears in both orientations, so bin k mirrors bin
+    bins-1-k; the bins below one half count underdog wins, i.e. upsets."""
+    return ev.reliability(held_out_scores(spark, data_dir, "logistic", {"C": 1.0}), bins)
+
+
 def linear_svm_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out_scores(spark, data_dir, "linear_svm")
 

@@ -1,4 +1,5 @@
 import itertools
+import math
 import random
 
 import pytest
@@ -55,3 +56,64 @@ def test_per_season_metrics(spark):
     rows = {r.Season: r for r in ev.metrics_by_season_and_overall(df).collect()}
     assert rows[2018].auroc == 1.0 and rows[2019].auroc == 0.0 and rows[None].n == 4
     assert rows[None].auroc == pytest.approx(0.25)
+
+
+def brute_reliability(labels, ps, preds, bins):
+    table = {k: [] for k in range(bins)}
+    for y, p, yhat in zip(labels, ps, preds):
+        if p is None:
+            continue
+        table[min(int(math.floor(p * bins)), bins - 1)].append((y, p, yhat))
+    out = {}
+    for k, rows in table.items():
+        n = len(rows)
+        mean_p = sum(r[1] for r in rows) / n if n else None
+        observed = sum(r[0] for r in rows) / n if n else None
+        out[k] = (n, mean_p, observed, sum(1 for r in rows if r[0] != r[2]))
+    return out
+
+
+def test_reliability_matches_brute_force(spark):
+    rnd = random.Random(11)
+    labels = [rnd.randint(0, 1) for _ in range(400)]
+    ps = [rnd.random() for _ in range(400)]
+    # edge rows: both ends of the range, a bin boundary, a missing score and a repeat
+    labels += [1, 0, 1, 0, 1, 1]
+    ps += [1.0, 0.0, 0.3, None, 0.55, 0.55]
+    preds = [None if p is None else int(p > 0.5) for p in ps]
+    rows = [(y, p, yhat) for y, p, yhat in zip(labels, ps, preds)]
+    df = spark.createDataFrame(rows, "label int, p double, prediction int")
+    got = {r.bucket: r for r in ev.reliability(df, 10).collect()}
+    expected = brute_reliability(labels, ps, preds, 10)
+    assert sorted(got) == list(range(10))
+    for k, (n, mean_p, observed, upsets) in expected.items():
+        r = got[k]
+        assert (r.n, r.upsets) == (n, upsets)
+        assert r.lo == pytest.approx(k / 10) and r.hi == pytest.approx((k + 1) / 10)
+        assert r.mean_p == pytest.approx(mean_p, abs=1e-12)
+        assert r.observed == pytest.approx(observed, abs=1e-12)
+        assert r.gap == pytest.approx(observed - mean_p, abs=1e-12)
+
+
+def test_reliability_keeps_empty_bins(spark):
+    df = spark.createDataFrame([(1, 0.95, 1), (0, 0.97, 1)], "label int, p double, prediction int")
+    got = {r.bucket: r for r in ev.reliability(df, 4).collect()}
+    assert [got[k].n for k in range(4)] == [0, 0, 0, 2]
+    assert got[0].mean_p is None and got[0].upsets == 0
+    assert got[3].upsets == 1 and got[3].observed == pytest.approx(0.5)
+
+
+def test_calibration_query_matches_its_scored_rows(spark, small_dir):
+    from courtside.plans import modeling
+    rows = modeling.held_out_scores(spark, small_dir, "logistic", {"C": 1.0}).collect()
+    labels = [r.label for r in rows]
+    ps = [r.p for r in rows]
+    preds = [r.prediction for r in rows]
+    got = {r.bucket: r for r in modeling.upset_probability_calibration(spark, small_dir).collect()}
+    expected = brute_reliability(labels, ps, preds, 10)
+    assert sum(r.n for r in got.values()) == len(rows)
+    for k, (n, mean_p, observed, upsets) in expected.items():
+        assert (got[k].n, got[k].upsets) == (n, upsets)
+        if n:
+            assert got[k].mean_p == pytest.approx(mean_p, abs=1e-9)
+            assert got[k].observed == pytest.approx(observed, abs=1e-9)

@@ -47,3 +47,32 @@ def test_incomplete_rows_name_their_gaps(team_features):
     order = list(FEATURES)
     for r in rows:
         assert r.missing == sorted(r.missing, key=order.index)
+
+
+def test_season_drift_matches_pandas(spark, team_features):
+    # invented odd rows: a repeated team row, and a season whose features are all unknown
+    first = team_features.orderBy("Season", "TeamID").first()
+    blank = {c: None for c in team_features.columns}
+    blank.update(Season=1999, TeamID=1)
+    extra = spark.createDataFrame([first.asDict(), blank], team_features.schema)
+    features = team_features.unionByName(extra)
+    got = {(r.Season, r.feature): r for r in feat.season_drift(features).collect()}
+    pdf = features.select("Season", *[F.col(f).cast("double") for f in FEATURES]).toPandas()
+    seasons = sorted(pdf.Season.unique())
+    assert len(got) == len(seasons) * len(FEATURES)
+    for f in FEATURES:
+        prev = None
+        for s in seasons:
+            vals = pdf.loc[pdf.Season == s, f].dropna()
+            r = got[(s, f)]
+            assert r.n == len(vals)
+            if len(vals) == 0:
+                assert r.mean is None and r.std is None
+            else:
+                assert r.mean == pytest.approx(vals.mean(), abs=1e-9)
+                assert r.std == pytest.approx(vals.std(ddof=0), abs=1e-9)
+            if prev is None or r.mean is None:
+                assert r.mean_change is None
+            else:
+                assert r.mean_change == pytest.approx(r.mean - prev, abs=1e-9)
+            prev = r.mean
