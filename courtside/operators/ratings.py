@@ -150,39 +150,56 @@ def with_team_ids(ratings: DataFrame, teams: DataFrame) -> DataFrame:
         .select("Season", "TeamID", "TeamName", *RATING_VALUES)
 
 
+def _exact_means() -> list:
+    return [F.avg(F.col(v).cast("decimal(20,6)")).alias(v) for v in RATING_VALUES]
+
+
+def _half_even(col: str, alias: str):
+    return F.bround(F.col(col), 2).cast("double").alias(alias)
+
+
 def team_mean_ratings(ratings_ids: DataFrame) -> DataFrame:
     """Mean of each rating over all of a team's seasons, two decimals, ties to even.
 
     The mean is taken over exact decimal values of the printed numbers, so a mean that
     lands on a rounding tie is recognised as one.
     """
-    agg = ratings_ids.groupBy("TeamID").agg(
-        *[F.avg(F.col(v).cast("decimal(20,6)")).alias(v) for v in RATING_VALUES],
-        F.count(F.lit(1)).alias("seasons"))
-    return agg.select("TeamID", *[F.bround(F.col(v), 2).cast("double").alias(v) for v in RATING_VALUES],
-                      "seasons")
+    agg = ratings_ids.groupBy("TeamID").agg(*_exact_means(), F.count(F.lit(1)).alias("seasons"))
+    return agg.select("TeamID", *[_half_even(v, v) for v in RATING_VALUES], "seasons")
 
 
-def attach_season_ratings(base: DataFrame, ratings_ids: DataFrame, means: DataFrame) -> DataFrame:
+def attach_season_ratings(base: DataFrame, ratings_ids: DataFrame) -> DataFrame:
     """Add rated_this_season, AdjO, AdjD, AdjEM to rows keyed by (Season, TeamID).
 
     A row takes that season's ratings when the team has a ratings row that season (even
     with null values), else the team's all-season mean, else nulls. The fallback fires
-    on an absent row, not on a null value.
+    on an absent row, not on a null value; several rows of one team and season each
+    give a row, as a left join would.
+
+    One aggregate per team yields both its all-season means and its season rows (at
+    most a few per season, so the list is bounded by the number of seasons), and one
+    join on TeamID attaches them. Reading the ratings once matters: they come from
+    parsing whole HTML pages, and two separate joins (season rows, then means) would
+    plan that parse twice.
     """
-    season = ratings_ids.select("Season", "TeamID", F.lit(True).alias("_found"),
-                                *[F.col(v).alias(f"_s_{v}") for v in RATING_VALUES])
-    mean = means.select("TeamID", *[F.col(v).alias(f"_m_{v}") for v in RATING_VALUES])
-    found = F.coalesce(F.col("_found"), F.lit(False))
-    joined = base.join(season, ["Season", "TeamID"], "left").join(mean, "TeamID", "left")
-    return joined.select(*base.columns, found.alias("rated_this_season"),
-                         *[F.when(found, F.col(f"_s_{v}")).otherwise(F.col(f"_m_{v}")).alias(v)
-                           for v in RATING_VALUES])
-
-
-def team_season_ratings(team_seasons: DataFrame, ratings_ids: DataFrame, means: DataFrame) -> DataFrame:
+    per_team = ratings_ids.groupBy("TeamID").agg(
+        *_exact_means(), F.collect_list(F.struct("Season", *RATING_VALUES)).alias("_rows"))
+    per_team = per_team.select(F.col("TeamID").alias("_tid"), *[_half_even(v, f"_m_{v}") for v in RATING_VALUES],
+                               "_rows")
+    joined = base.join(per_team, base["TeamID"] == per_team["_tid"], "left")
+    same_season = F.filter(F.coalesce(F.col("_rows"), F.array().cast(per_team.schema["_rows"].dataType)),
+                           lambda r: r["Season"] == F.col("Season"))
+    rows = joined.select(*base.columns, *[f"_m_{v}" for v in RATING_VALUES],
+                         F.explode_outer(same_season).alias("_s"))
+    found = F.col("_s").isNotNull()
+    return rows.select(*base.columns, found.alias("rated_this_season"),
+                       *[F.when(found, F.col(f"_s.{v}")).otherwise(F.col(f"_m_{v}")).alias(v)
+                         for v in RATING_VALUES])
+
+
+def team_season_ratings(team_seasons: DataFrame, ratings_ids: DataFrame) -> DataFrame:
     """The rating of each (Season, TeamID): that season's row, else the all-season mean."""
-    return attach_season_ratings(team_seasons.select("Season", "TeamID"), ratings_ids, means)
+    return attach_season_ratings(team_seasons.select("Season", "TeamID"), ratings_ids)
 
 
 def page_audit(pages: DataFrame, aliases: DataFrame, teams: DataFrame) -> DataFrame:

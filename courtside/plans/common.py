@@ -67,12 +67,11 @@ class Inputs:
         return rt.team_mean_ratings(self.ratings_ids())
 
     def season_ratings(self, team_seasons: DataFrame) -> DataFrame:
-        return rt.team_season_ratings(team_seasons, self.ratings_ids(), self.mean_ratings())
+        return rt.team_season_ratings(team_seasons, self.ratings_ids())
 
     def profiles(self, compat: bool = False) -> DataFrame:
         prof = ss.season_profiles(self.team_games(), compat=compat)
-        ids = self.ratings_ids()
-        return rt.attach_season_ratings(prof, ids, rt.team_mean_ratings(ids)).drop("rated_this_season")
+        return rt.attach_season_ratings(prof, self.ratings_ids()).drop("rated_this_season")
 
     def final_rankings(self) -> DataFrame:
         return rk.final_rankings(self.rankings)

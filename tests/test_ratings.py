@@ -74,14 +74,26 @@ def test_mean_fallback(spark, pages, aliases):
     means = {r.TeamID: r for r in rt.team_mean_ratings(ids).collect()}
     assert means[1].AdjO == 107.75 and means[1].seasons == 2
     seasons = spark.createDataFrame([(2005, 1), (2003, 2), (2006, 3)], "Season int, TeamID bigint")
-    got = {(r.Season, r.TeamID): r for r in rt.team_season_ratings(seasons, ids, means_df(rt, ids)).collect()}
+    got = {(r.Season, r.TeamID): r for r in rt.team_season_ratings(seasons, ids).collect()}
     assert got[(2005, 1)].AdjO == 107.75 and not got[(2005, 1)].rated_this_season
     assert got[(2003, 2)].rated_this_season and got[(2003, 2)].AdjO is None
     assert got[(2006, 3)].AdjO is None and not got[(2006, 3)].rated_this_season
 
 
-def means_df(rt_module, ids):
-    return rt_module.team_mean_ratings(ids)
+def test_repeated_season_rows_each_give_a_row(spark):
+    # invented ratings: team 1 rated twice in 2003, once in 2004; team 2 never rated
+    ids = spark.createDataFrame(
+        [(2003, 1, "A", 100.0, 90.0, 10.0), (2003, 1, "A", 102.0, 92.0, None), (2004, 1, "A", 104.0, None, 14.0),
+         (None, 1, "A", 96.0, 94.0, 2.0)],
+        "Season int, TeamID bigint, TeamName string, AdjO double, AdjD double, AdjEM double")
+    base = spark.createDataFrame([(2003, 1, "x"), (2005, 1, "y"), (2003, 2, "z"), (None, 1, "n")],
+                                 "Season int, TeamID bigint, tag string")
+    got = sorted((r.Season or 0, r.TeamID, r.tag, r.rated_this_season, r.AdjO, r.AdjD, r.AdjEM)
+                 for r in rt.attach_season_ratings(base, ids).collect())
+    assert got == [(0, 1, "n", False, 100.5, 92.0, 8.67),
+                   (2003, 1, "x", True, 100.0, 90.0, 10.0), (2003, 1, "x", True, 102.0, 92.0, None),
+                   (2003, 2, "z", False, None, None, None),
+                   (2005, 1, "y", False, 100.5, 92.0, 8.67)]
 
 
 def test_half_even_on_exact_decimal(spark):
