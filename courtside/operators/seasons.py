@@ -32,6 +32,33 @@ def records(team_games: DataFrame) -> DataFrame:
     return agg.withColumn("WinPCT", F.col("Wins") / (F.col("Wins") + F.col("Losses")))
 
 
+def schedule_strength(team_games: DataFrame) -> DataFrame:
+    """Per (Season, TeamID): games, the mean season win share of the opponents over its
+    games (opp_win_pct) and the mean of those opponents' own opp_win_pct
+    (opp_opp_win_pct), each opponent weighted by the games played against it.
+
+    Games are first reduced to distinct (Season, TeamID, OppID) pairs with game and win
+    counts; the partial aggregate does this before any shuffle. That bounds how often a
+    very busy team appears as an opponent by the number of teams rather than by its
+    games, so the joins on (Season, OppID) that follow carry no hot key. Win shares are
+    summed from the same pairs, so the games are read and de-duplicated once.
+    """
+    pairs = team_games.groupBy("Season", "TeamID", "OppID").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("won")).alias("w"))
+    win_pct = pairs.groupBy("Season", "TeamID").agg((F.sum("w") / F.sum("n")).alias("WinPCT"))
+
+    def weighted(value: DataFrame, col: str, out: str) -> DataFrame:
+        opp = value.select("Season", F.col("TeamID").alias("OppID"), F.col(col).alias("_v"))
+        return (pairs.join(opp, ["Season", "OppID"])
+                .groupBy("Season", "TeamID")
+                .agg(F.sum("n").alias("games"), (F.sum(F.col("n") * F.col("_v")) / F.sum("n")).alias(out)))
+
+    owp = weighted(win_pct, "WinPCT", "opp_win_pct")
+    oowp = weighted(owp, "opp_win_pct", "opp_opp_win_pct").drop("games")
+    return owp.join(oowp, ["Season", "TeamID"]).select(
+        "Season", "TeamID", "games", "opp_win_pct", "opp_opp_win_pct")
+
+
 def blend(mw: Column, ml: Column, win_pct: Column) -> Column:
     """Win/loss-weighted mean; falls back to whichever side is known."""
     return (F.when(mw.isNull(), ml)

@@ -110,6 +110,15 @@ rec AS (SELECT Season, TeamID, count_if(won) AS Wins, count_if(NOT won) AS Losse
 
 TEAM_SEASON_RECORDS = "WITH " + RECORDS_CTE + "\nSELECT * FROM rec"
 
+STRENGTH_OF_SCHEDULE = "WITH " + RECORDS_CTE + """,
+pairs AS (SELECT Season, TeamID, OppID, count(*) AS n FROM tg GROUP BY Season, TeamID, OppID),
+owp AS (SELECT p.Season, p.TeamID, sum(p.n) AS games, sum(p.n * o.WinPCT) / sum(p.n) AS opp_win_pct
+        FROM pairs p JOIN rec o ON o.Season = p.Season AND o.TeamID = p.OppID GROUP BY p.Season, p.TeamID),
+oowp AS (SELECT p.Season, p.TeamID, sum(p.n * o.opp_win_pct) / sum(p.n) AS opp_opp_win_pct
+         FROM pairs p JOIN owp o ON o.Season = p.Season AND o.TeamID = p.OppID GROUP BY p.Season, p.TeamID)
+SELECT w.Season, w.TeamID, w.games, w.opp_win_pct, oo.opp_opp_win_pct
+FROM owp w JOIN oowp oo ON oo.Season = w.Season AND oo.TeamID = w.TeamID"""
+
 UNDEFEATED_TEAM_SEASONS = "WITH " + RECORDS_CTE + "\nSELECT Season, TeamID, Wins FROM rec WHERE Losses = 0 AND Wins > 0"
 
 TEAM_SEASON_GAME_COUNTS = "WITH " + TEAM_GAMES_CTE + """,
@@ -400,6 +409,7 @@ QUERIES = {
     "team_season_game_counts": TEAM_SEASON_GAME_COUNTS,
     "head_to_head_records": HEAD_TO_HEAD_RECORDS,
     "season_league_averages": SEASON_LEAGUE_AVERAGES,
+    "strength_of_schedule": STRENGTH_OF_SCHEDULE,
     "build_ratings": BUILD_RATINGS,
     "ratings_from_season_files": RATINGS_FROM_SEASON_FILES,
     "unmatched_rating_names": UNMATCHED_RATING_NAMES,

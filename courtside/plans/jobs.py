@@ -61,6 +61,12 @@ def team_season_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.game_counts(Inputs(spark, data_dir).team_games())
 
 
+def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strong each team's opponents were: their mean win share, and their
+    opponents' mean win share, weighted by games played."""
+    return ss.schedule_strength(Inputs(spark, data_dir).team_games())
+
+
 def season_league_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.league_averages(Inputs(spark, data_dir).team_games())
 
