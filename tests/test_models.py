@@ -89,6 +89,19 @@ def test_newton_boosting_learns(spark):
     assert m.log_loss < 0.693 and m.auroc > 0.7
 
 
+def test_newton_leaf_values_are_newton_steps(spark):
+    # after one round from margin 0 every row has g = 0.5 - y and h = 0.25, so each
+    # leaf's value must be rate * -sum(g) / (sum(h) + lambda) over the rows it holds
+    rows = mirrored_rows(spark, 90, seed=5)
+    params = {"rounds": 1, "depth": 2, "rate": 0.3, "reg_lambda": 1.0, "colsample": 1.0}
+    s = md.scored_rows(md.fit("newton_boosting", rows, params), rows).select("label", "margin").toPandas()
+    assert s.margin.nunique() > 1
+    for margin, leaf in s.groupby("margin"):
+        g = (0.5 - leaf.label).sum()
+        h = 0.25 * len(leaf)
+        assert margin == pytest.approx(0.3 * -g / (h + 1.0), abs=1e-12)
+
+
 def test_scoring_does_not_depend_on_batch(spark):
     rows = mirrored_rows(spark, 80)
     fitted = md.fit("logistic", rows)
