@@ -22,3 +22,20 @@ def test_seed_scan_reads_only_its_columns(spark, small_dir):
     from pyspark.sql import functions as F
     plan = physical(Inputs(spark, small_dir).seeds.select("Season").where(F.col("Season") > 2002))
     assert "ReadSchema: struct<Season:int>" in plan
+
+
+def test_feature_plan_parses_rating_pages_once(spark, small_dir):
+    plan = physical(Inputs(spark, small_dir).team_features())
+    assert plan.count("rating_pages.parquet") == 1
+
+
+def test_schedule_strength_reads_games_once(spark, small_dir):
+    from courtside.operators import seasons as ss
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # the static plan shows exchange reuse directly
+    try:
+        plan = physical(ss.schedule_strength(Inputs(spark, small_dir).team_games()))
+    finally:
+        spark.conf.set(key, before)
+    assert plan.count("games.parquet") == 1 and "ReusedExchange" in plan
