@@ -24,8 +24,10 @@ def test_seed_scan_reads_only_its_columns(spark, small_dir):
     assert "ReadSchema: struct<Season:int>" in plan
 
 
-def test_feature_plan_parses_rating_pages_once(spark, small_dir):
-    plan = physical(Inputs(spark, small_dir).team_features())
+def test_rating_attachment_parses_pages_once(spark, small_dir):
+    from courtside.operators import ratings as rt
+    base = spark.createDataFrame([(2010, 1101), (2011, 1102)], "Season int, TeamID bigint")
+    plan = physical(rt.attach_season_ratings(base, Inputs(spark, small_dir).ratings_ids()))
     assert plan.count("rating_pages.parquet") == 1
 
 
