@@ -67,32 +67,32 @@ def _window_at(words: Column, i: Column, window: Callable) -> Column:
     return F.struct(F.concat_ws(" ", *window(words, i)).alias("words"), i.alias("at"))
 
 
+def _counts(text: Column, words: Column) -> Column:
+    stop_words = sorted({w for group in STOP_WORDS.values() for w in group.split()})
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.char_length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
+        "n_shouts": F.regexp_count(text, F.lit(r"[!?]{2,}")),
+        "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(stop_words))),
+        "n_lines": F.size(lines),
+        "n_dup_lines": _bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_repeat_words": _repeated_words(words),
+    }
+    return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """``doc_id``, counts of each text, and the ratios that ``RULES`` names.
 
-    A null text has no words and no lines; ratios of a text without words are 0.
+    A null text has no words and no lines; ratios of a text without words are 0. The counts
+    leave a generator, which keeps the optimizer from repeating their work in later filters.
     """
-    text, words = F.col("text"), F.col("words")
-    stop_words = sorted({w for group in STOP_WORDS.values() for w in group.split()})
-    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    counted = (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .select("doc_id", "text", _words(text).alias("words"))
-        .select(
-            "doc_id",
-            F.size(words).cast("long").alias("n_words"),
-            F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            F.regexp_count(text, F.lit(r"[!?]{2,}")).cast("long").alias("n_shouts"),
-            F.size(F.filter(words, lambda w: F.lower(w).isin(stop_words))).cast("long").alias("n_stop_words"),
-            _bind(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("different"))).alias("lines"),
-            _repeated_words(words).cast("long").alias("n_repeat_words"),
-        )
-    )
+    text = F.coalesce("text", F.lit(""))
+    counted = docs.select("doc_id", F.inline(F.array(_bind(_words(text), lambda words: _counts(text, words)))))
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return counted.select(
-        "*", F.col("lines.all").cast("long").alias("n_lines"), (F.col("lines.all") - F.col("lines.different")).cast("long").alias("n_dup_lines"),
-    ).select(
         "*",
         share("n_repeat_words", "n_words").alias("repeated_word_share"),
         share("word_chars", "n_words").alias("mean_word_length"),
@@ -100,7 +100,7 @@ def measure(docs: DataFrame) -> DataFrame:
         share("n_shouts", "n_words").alias("shouts_per_word"),
         share("n_stop_words", "n_words").alias("stop_word_share"),
         share("n_dup_lines", "n_lines").alias("duplicate_line_share"),
-    ).drop("lines")
+    )
 
 
 def judge(docs: DataFrame, rules: list[tuple[str, float | None, float | None]] | None = None) -> DataFrame:
