@@ -15,28 +15,28 @@ from pyspark.sql import functions as F
 FEATURES = 1 << 14
 GRAMS = (3, 4)
 
-#: Invented addresses of pages that a text corpus should hold.
+#: Invented addresses of pages that a text corpus should hold. Paths of both lists are alike where they say nothing.
 WANTED_URLS = [
-    "https://www.dailynews.example/politics/2021/budget-vote", "https://library.example/catalogue/history", "http://blog.gardening.example/tomatoes/",
-    "https://university.example/physics/lectures/waves.html", "https://www.recipes.example/en/bread", "https://museum.example/exhibitions/glass",
-    "https://docs.software.example/manual/install.html", "https://m.weather.example/forecast/tomorrow", "https://forum.cycling.example/threads/repair",
+    "https://www.dailynews.example/en/450", "https://library.example/catalogue/history", "http://blog.gardening.example/tomatoes/",
+    "https://university.example/physics/lectures/waves.html", "https://www.recipes.example/en/12.html", "https://museum.example/exhibitions/glass",
+    "https://docs.software.example/manual/install.html", "https://m.weather.example/de/97", "https://forum.cycling.example/threads/repair",
     "https://www.cityhall.example/services/water", "https://encyclopedia.example/wiki/River", "https://www.travelnotes.example/fr/123",
-    "https://science.example/articles/cells?page=2", "http://school.example/news/450.html", "https://www.theatre.example/programme",
-    "https://blog.letters.example/en/853/", "https://hospital.example/patients/advice", "https://www.football.example/results/week-9",
-    "https://books.example/reviews/671", "https://m.radio.example/shows/evening", "https://www.farmers.example/market/533",
-    "https://parliament.example/debates/25", "https://music.example/scores/suite", "https://www.engineering.example/bridges/12.html",
+    "https://science.example/articles/cells?page=2", "http://school.example/news/388.html", "https://www.theatre.example/es/61",
+    "https://blog.letters.example/en/853/", "https://hospital.example/patients/advice", "https://www.football.example/results/9",
+    "https://books.example/reviews/671", "https://m.radio.example/en/205", "https://www.farmers.example/market/533",
+    "https://parliament.example/debates/25", "https://music.example/fr/744.html", "https://www.engineering.example/bridges/12.html",
 ]
 
 #: Invented addresses of pages that it should not hold.
 UNWANTED_URLS = [
-    "http://cheap-pills.example/buy/now", "https://www.casino-bonus.example/free-spins", "http://spam-links.example/farm/728",
-    "https://adult-cams.example/live", "http://www.free-downloads-crack.example/keygen", "https://replica-watches.example/sale",
-    "http://payday-loans.example/apply", "https://click-bait-farm.example/top10", "http://win-prize.example/claim?id=9",
-    "https://poker-online.example/casino/join", "http://www.discount-pills.example/pharmacy", "https://malware-update.example/setup.exe",
-    "http://link-farm.example/spam/links", "https://www.xxx-video.example/free", "http://cheap-viagra.example/pills/order",
-    "https://seo-spam.example/backlinks", "http://torrent-crack.example/full-version", "https://bonus-slots.example/casino",
-    "http://www.weight-loss-pills.example/cheap", "https://phishing-login.example/verify-account", "http://ad-farm.example/click",
-    "https://fake-followers.example/buy", "http://cheap-replica.example/bags/buy-now", "https://hot-singles.example/chat",
+    "http://cheap-pills.example/buy/now", "https://www.casino-bonus.example/en/450", "http://spam-links.example/en/12.html",
+    "https://adult-cams.example/de/97", "http://www.free-downloads-crack.example/keygen", "https://replica-watches.example/sale",
+    "http://payday-loans.example/fr/123", "https://click-bait-farm.example/en/853/", "http://win-prize.example/claim",
+    "https://poker-online.example/casino/join", "http://www.discount-pills.example/es/61", "https://malware-update.example/setup.exe",
+    "http://link-farm.example/news/388.html", "https://www.xxx-video.example/en/205", "http://cheap-viagra.example/pills/order",
+    "https://seo-spam.example/articles/9", "http://torrent-crack.example/full-version", "https://bonus-slots.example/results/671",
+    "http://www.weight-loss-pills.example/reviews/533", "https://phishing-login.example/verify-account", "http://ad-farm.example/fr/744.html",
+    "https://betting-tips.example/en/25", "http://cheap-replica.example/bags/buy-now", "https://adult-chat.example/threads/12",
 ]
 
 
