@@ -46,7 +46,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: i
         .where(F.col("n") >= min_documents)
         .select("key", "last")
     )
-    return lines.join(common, "key").where(F.col("doc_id") < F.col("last")).groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    # stored, so that the join reads both sides from shuffles of its own and can split a line that very many share
+    return lines.join(stored(common, "common-lines"), "key").where(F.col("doc_id") < F.col("last")).groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
