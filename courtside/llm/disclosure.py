@@ -14,6 +14,7 @@ Terms above one threshold are generalised, above a higher one removed.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,13 +25,14 @@ from pyspark.sql import functions as F
 
 from courtside.llm import sieve
 from courtside.llm.tables import stored
-from courtside.llm.words import LETTERS, Words, row_ids, slices
+from courtside.llm.words import LETTERS, Words, mix, row_ids, slices
 
 KINDS = ("email", "ip", "card", "phone", "term")
 CONTEXT_CHARS = 80
 MIN_DOCUMENTS = 3
 GENERALISE = 0.8
 REMOVE = 0.95
+HELD_TERMS = 1 << 18  # terms that a task counts in memory before it passes them on
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -123,7 +125,10 @@ def _scan(docs: DataFrame) -> DataFrame:
 
 
 def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``term`` and ``with_term``: in how many documents of the whole corpus each of the terms stands."""
+    """``term`` and ``with_term``: in how many documents of the whole corpus each of the terms stands.
+
+    Each task adds up its own documents first. A few other terms may be among the rows.
+    """
     def hash_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Words(batch.column("term"), LETTERS)
@@ -131,18 +136,26 @@ def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     bits = docs.sparkSession.sparkContext.broadcast(sieve.build(terms.mapInArrow(hash_terms, "hash bigint"), "hash"))
 
+    def told(totals: Counter[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.string()), pa.array(totals.values(), pa.int64())], ["term", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: Counter[str] = Counter()
         for batch in slices(batches, "text"):
             words = Words(batch.column("text"), LETTERS)
             hashes = words.hashes()
             places = np.flatnonzero(sieve.passes(bits.value, hashes))
-            _, one = np.unique(np.stack([hashes[places], words.text[places].astype(np.uint64)]), axis=1, return_index=True)
-            _, first, counts = np.unique(hashes[places[one]], return_index=True, return_counts=True)
-            held = [words.wording(p, 1) for p in places[one][first]]
-            yield pa.RecordBatch.from_arrays([pa.array(held, pa.string()), pa.array(counts, pa.int64())], ["term", "n"])
+            once = places[np.unique(mix(hashes[places]) + words.text[places].astype(np.uint64), return_index=True)[1]]
+            _, first, counts = np.unique(hashes[once], return_index=True, return_counts=True)
+            for place, n in zip(once[first].tolist(), counts.tolist()):
+                totals[words.wording(place, 1)] += n
+            if len(totals) > HELD_TERMS:
+                yield told(totals)
+                totals = Counter()
+        yield told(totals)
 
     counted = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "term string, n bigint")
-    return counted.groupBy("term").agg(F.sum("n").alias("with_term")).join(terms, "term", "left_semi")
+    return counted.groupBy("term").agg(F.sum("n").alias("with_term"))
 
 
 def find_disclosures(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
