@@ -10,13 +10,15 @@ shrinks to the shortest permitted length that holds its contents.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.words import row_ids
+
 CAPACITIES = (2048, 4096, 8192, 16384)
 GROUP_PIECES = 2048
 
@@ -59,36 +61,27 @@ def pack(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, group_pieces:
     capacity is cut into full pieces and a rest; all others stay whole. Null and empty texts
     are one piece with an end mark. Repeated rows are packed each for itself.
 
-    Pieces are dealt by a hash into groups of about ``group_pieces``, each packed by one task
-    with memory for that many pieces; a group leaves a few sequences partly filled.
+    Each task packs the pieces it reads, ``group_pieces`` at a time, so nothing is shuffled and
+    memory is bounded by that many pieces; a group leaves a few sequences partly filled.
     """
     largest = max(capacities)
-    tokens = F.octet_length(F.col("bytes")) + 1
-    n_pieces = F.floor((tokens + largest - 1) / largest).cast("int")
+    tokens = F.octet_length("bytes") + 1
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
-    total = texts.agg(F.sum(n_pieces)).first()[0] or 0
-    groups = max(1, round(total / group_pieces))
-    pieces = (
-        texts.select("doc_id", "bytes", tokens.alias("tokens"), F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("piece"))
-        .select(
-            "doc_id", "piece", (F.col("piece") * largest).cast("long").alias("start"),
-            F.least(F.col("tokens") - F.col("piece") * largest, F.lit(largest)).alias("n_tokens"),
-            F.substring("bytes", F.col("piece") * largest + 1, F.lit(largest)).alias("content"),
-        )
-        .withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece", "content"), F.lit(groups)))
+    pieces = texts.select("doc_id", "bytes", F.explode(F.sequence(F.lit(0), F.expr(f"cast(octet_length(bytes) div {largest} as int)"))).alias("piece")).select(
+        "doc_id", "piece", (F.col("piece") * largest).cast("long").alias("start"),
+        F.least(tokens - F.col("piece") * largest, F.lit(largest)).alias("n_tokens"),
+        F.substring("bytes", F.col("piece") * largest + 1, F.lit(largest)).alias("content"),
     )
 
-    def place(table: pa.Table) -> pa.Table:
-        bins, offsets, sizes = best_fit(table.column("n_tokens").to_pylist(), capacities)
-        group = table.column("pack_group")[0].as_py()
-        columns = {c: table.column(c) for c in ("doc_id", "piece", "start", "n_tokens")}
-        columns["sequence_id"] = pa.array((group << 32) + np.array(bins, np.int64))
-        columns["position"] = pa.array(offsets, pa.int32())
-        columns["capacity"] = pa.array(np.array(sizes, np.int32)[bins])
-        columns["content"] = table.column("content")
-        return pa.table(columns)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = row_ids()
+        for batch in batches:
+            for at in range(0, batch.num_rows, group_pieces):
+                group = batch.slice(at, group_pieces)
+                bins, positions, sizes = best_fit(group.column("n_tokens").to_pylist(), capacities)
+                sequences = np.fromiter((next(ids) for _ in sizes), np.int64, len(sizes))
+                placed = [pa.array(sequences[bins]), pa.array(positions, pa.int32()), pa.array(np.array(sizes, np.int32)[bins])]
+                yield pa.RecordBatch.from_arrays([*group.columns[:4], *placed, group.column("content")], [*group.schema.names[:4], "sequence_id", "position", "capacity", "content"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return pieces.groupBy("pack_group").applyInArrow(
-        place, f"doc_id {kind}, piece int, start bigint, n_tokens int, sequence_id bigint, position int, capacity int, content binary",
-    )
+    return pieces.mapInArrow(place, f"doc_id {kind}, piece int, start bigint, n_tokens int, sequence_id bigint, position int, capacity int, content binary")
