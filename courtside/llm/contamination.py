@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm import sieve
-from courtside.llm.tables import stored
+from courtside.llm.tables import bound_batches, stored
 from courtside.llm.words import Words, ngrams, row_ids, slices
 
 WINDOW = 10
@@ -107,6 +107,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     Null and empty texts have no words and no hits, items without words match nothing, and
     each repeated row gets its own answer.
     """
+    bound_batches(docs.sparkSession)
     items = stored(benchmark_windows(benchmark, window, gram), "benchmark-windows")
     lengths = [n for (n,) in items.where(F.col("n") < window).select("n").distinct().collect()]
     prints = sieve.build(items.select(F.explode("prints").alias("print")), "print")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm import sieve
-from courtside.llm.tables import stored
+from courtside.llm.tables import bound_batches, stored
 from courtside.llm.words import LETTERS, Words, mix, row_ids, slices
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -168,6 +168,7 @@ def find_disclosures(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, genera
     itself stands, so texts without personal data have no spans; nor have null and empty
     texts. A repeated row counts as a document of its own.
     """
+    bound_batches(docs.sparkSession)
     scanned = stored(_scan(docs), "identifiers")
     total = scanned.count()
     near = scanned.select("row", F.inline("near"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.tables import bound_batches
 from courtside.llm.words import LETTERS, Words, mix, slices
 
 FEATURES_LOG2 = 18
@@ -185,6 +186,7 @@ def identify(docs: DataFrame, field: Field) -> DataFrame:
     Only the text is read. A text that is null or has no letter is ``und`` with score 0; so is
     every text if the field knows no language. Ties go to the language first in the alphabet.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

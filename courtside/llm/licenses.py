@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from courtside.llm.tables import bound_batches
 from courtside.llm.words import Words, ngrams, slices
 
 ANCHOR = 3
@@ -109,6 +110,7 @@ def scan_licenses(docs: DataFrame, mentions: list[tuple[str, str]] | None = None
     Words are runs of letters, digits and characters beyond ASCII; A-Z equal a-z. A null or
     empty text has no words and no places. Repeated rows get equal answers.
     """
+    bound_batches(docs.sparkSession)
     groups = [MENTIONS if mentions is None else mentions, TEMPLATES if templates is None else templates]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

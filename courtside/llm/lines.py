@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.tables import stored
+from courtside.llm.tables import bound_batches, stored
 
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
@@ -71,6 +71,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
             rows.append(("\n".join(left), len(lines), len(lines) - len(left)))
         return pd.DataFrame(rows, columns=["kept", "n_lines", "n_dropped"])
 
+    bound_batches(docs.sparkSession)
     losing = stored(repeated_lines(docs, min_chars, min_documents), "repeated-lines").withColumnRenamed("doc_id", "_losing")
     whole = docs.select(F.struct("*").alias("document"))
     joined = whole.join(losing, F.col("document.doc_id") == F.col("_losing"), "left")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.tables import bound_batches
 from courtside.llm.words import row_ids
 
 CAPACITIES = (2048, 4096, 8192, 16384)
@@ -64,6 +65,7 @@ def pack(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, group_pieces:
     Each task packs the pieces it reads, ``group_pieces`` at a time, so nothing is shuffled and
     memory is bounded by that many pieces; a group leaves a few sequences partly filled.
     """
+    bound_batches(docs.sparkSession)
     largest = max(capacities)
     tokens = F.octet_length("bytes") + 1
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))

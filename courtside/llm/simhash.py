@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from courtside.llm.components import connected_components
-from courtside.llm.tables import stored
+from courtside.llm.tables import bound_batches, stored
 
 SHINGLE = 3
 RADIUS = 2
@@ -181,6 +181,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     Texts without words all have fingerprint 0 and are linked like any others; repeated rows
     get equal answers. Rows without an id get a component only from rows that have one.
     """
+    bound_batches(docs.sparkSession)
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
     parts = connected_components(near_links(distinct.where("doc_id is not null"), radius))
