@@ -74,7 +74,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     bound_batches(docs.sparkSession)
     losing = stored(repeated_lines(docs, min_chars, min_documents), "repeated-lines").withColumnRenamed("doc_id", "_losing")
     whole = docs.select(F.struct("*").alias("document"))
-    joined = whole.join(losing, F.col("document.doc_id") == F.col("_losing"), "left")
+    # merged at every size: the table of losing documents grows with the corpus
+    joined = whole.join(losing.hint("merge"), F.col("document.doc_id") == F.col("_losing"), "left")
     return joined.select("document", rebuild("document.text", "keys").alias("new")).select("document", "new.*")
 
 
