@@ -7,7 +7,7 @@ which the saved pages follow. Every function returns a Column and runs inside th
 
 from __future__ import annotations
 
-import unicodedata
+from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,28 +20,8 @@ LEFT_CLASS = r"(?is)\bclass\s*=\s*\"(?:[^\"]*\s)?td-left(?:\s[^\"]*)?\""
 TEAM_LINK = r"(?is)<a\b[^>]*\bhref\s*=\s*\"[^\"]*team\.php\?team=[^\"]+\"[^>]*>(.*?)</a>"
 SEASON_IN_URL = r"[?&]y=([0-9]+)"
 
-# Named character references decoded besides the accented Latin letters built below.
-BASIC_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
-
-# Accent suffixes of HTML's Latin-letter entity names and the Unicode names they stand for.
-ACCENTS = {"acute": "ACUTE", "grave": "GRAVE", "circ": "CIRCUMFLEX", "uml": "DIAERESIS",
-           "tilde": "TILDE", "ring": "RING ABOVE", "cedil": "CEDILLA"}
-
-
-def _accent_entities() -> dict[str, str]:
-    """Entity names such as 'eacute' or 'Ntilde', derived from Unicode character names."""
-    out = {}
-    for letter in "AEIOUYCNaeiouycn":
-        case = "CAPITAL" if letter.isupper() else "SMALL"
-        for suffix, accent in ACCENTS.items():
-            try:
-                out[letter + suffix] = unicodedata.lookup(f"LATIN {case} LETTER {letter.upper()} WITH {accent}")
-            except KeyError:
-                continue
-    return out
-
-
-NAMED_ENTITIES = {**BASIC_ENTITIES, **_accent_entities()}
+# Named character references; a non-breaking space counts as a space.
+NAMED_ENTITIES = {**{name: chr(n) for name, n in name2codepoint.items()}, "apos": "'", "nbsp": " "}
 
 
 def _entity_map() -> Column:
@@ -52,8 +32,9 @@ def _entity_map() -> Column:
 
 
 def _code_point(n: Column) -> Column:
-    """The character with Unicode code point ``n`` (as UTF-32 bytes decoded)."""
-    return F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32")
+    """The character with Unicode code point ``n`` (as UTF-32 bytes decoded); U+FFFD if there is none."""
+    valid = n.between(1, 0x10FFFF) & ~n.between(0xD800, 0xDFFF)
+    return F.decode(F.unhex(F.lpad(F.hex(F.when(valid, n).otherwise(0xFFFD)), 8, "0")), "UTF-32")
 
 
 def decode_entities(text: Column) -> Column:

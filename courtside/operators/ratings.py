@@ -131,7 +131,8 @@ def missing_required_aliases(pages: DataFrame, aliases: DataFrame) -> DataFrame:
     misses and no season-by-alias product of the inputs is formed.
     """
     links = rating_team_links(pages).select("Season", "TeamName").distinct()
-    seasons = sorted(r.Season for r in links.select("Season").distinct().collect() if r.Season is not None)
+    paged = pages.select(H.season_from_url(F.col("url")).alias("Season")).distinct().collect()
+    seasons = sorted(r.Season for r in paged if r.Season is not None)
     required = aliases.where(F.col("required")).select("alias", "canonical")
     seen = (required.join(links, required["alias"] == links["TeamName"], "left")
             .groupBy("alias", "canonical")

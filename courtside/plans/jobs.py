@@ -144,7 +144,7 @@ def read_season_files(spark: SparkSession, path: str, seasons=None) -> DataFrame
 
 
 def ratings_from_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, data_dir, "ratings")
+    out = run_dir(spark, data_dir, "ratings-from-files")
     inp = Inputs(spark, data_dir)
     write_ratings(spark, inp.rating_pages, inp.aliases, out)
     return read_season_files(spark, f"{out}/ratings_by_season")

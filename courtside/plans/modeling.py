@@ -15,20 +15,28 @@ from courtside.plans.common import Inputs, run_dir
 from courtside.schemas import FEATURES
 from courtside.session import checkpoint_dir
 
-_FEATURES: dict[tuple[int, str], DataFrame] = {}
-_TRAINING: dict[tuple[int, str], DataFrame] = {}
+_FEATURES: dict[tuple, DataFrame] = {}
+_TRAINING: dict[tuple, DataFrame] = {}
+_SOURCES = ("games", "tourney", "teams", "seeds", "rankings", "rating_pages", "aliases")
+
+
+def _state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes when the application, or any file of the input tables, does. Lists files, reads none."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([f"{data_dir}/{name}.parquet" for name in _SOURCES]).select("path", "modificationTime", "length"))
+    return spark.sparkContext.applicationId, data_dir, frozenset(map(tuple, files.collect()))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 21 team features of every seeded team-season, computed once per session and
-    checkpointed.
+    """The 21 team features of every seeded team-season, computed once per session and state
+    of the input files, and checkpointed.
 
     Both the training set and the matchups to forecast are built from this table, so
     the feature plan (box scores, rating pages, rankings) runs once. The checkpoint lives
     in the session's checkpoint directory (shared storage on a cluster) and cuts the
     lineage back to the raw tables.
     """
-    key = (id(spark), data_dir)
+    key = _state(spark, data_dir)
     if key not in _FEATURES:
         checkpoint_dir(spark)
         _FEATURES[key] = Inputs(spark, data_dir).team_features().checkpoint()
@@ -38,7 +46,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mirrored training set of a data set, computed once per session from the
     checkpointed feature table and checkpointed itself."""
-    key = (id(spark), data_dir)
+    key = _state(spark, data_dir)
     if key not in _TRAINING:
         features = feature_table(spark, data_dir)
         _TRAINING[key] = feat.training_set(Inputs(spark, data_dir).tourney, features).checkpoint()

@@ -120,3 +120,10 @@ def test_splits_keep_games_together(spark):
     assert abs(share - 0.2) < 0.01 + 2 / np.sqrt(400)
     again = sp.random_game_split(rows.repartition(7)).where(F.col("split") == "test").count()
     assert again / rows.count() == share
+
+
+def test_forest_scores_do_not_depend_on_row_order(spark, small_dir):
+    from courtside.plans.modeling import training_table
+    rows = training_table(spark, small_dir).dropna()
+    scored = lambda train: {tuple(r)[:3]: r.p for r in md.fit("random_forest", train, {}).score(rows).select("Season", "WTeamID", "LTeamID", "p").collect()}
+    assert scored(rows) == scored(rows.orderBy(F.rand(5)).repartition(5))

@@ -100,3 +100,16 @@ def test_half_even_on_exact_decimal(spark):
     ids = spark.createDataFrame([(2003, 1, "A", 0.5, 0.5, 0.5), (2004, 1, "A", 0.65, 0.65, 0.65)],
                                 "Season int, TeamID bigint, TeamName string, AdjO double, AdjD double, AdjEM double")
     assert rt.team_mean_ratings(ids).first().AdjO == 0.58
+
+
+def test_named_and_impossible_character_references(spark):
+    texts = ["a&rsquo;b", "&oslash;&ndash;&amp;&#233;&#xE9;", "x&#9999999;y", "&#xD800;&#0;", "&nosuch;"]  # malformed on purpose
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.d for r in df.select("i", H.decode_entities(F.col("t")).alias("d")).orderBy("i").collect()]
+    assert got == ["a’b", "\xf8–&\xe9\xe9", "x�y", "��", "&nosuch;"]
+
+
+def test_a_season_whose_page_has_no_team_link_misses_every_required_alias(spark):
+    pages = spark.createDataFrame([("https://ratings.example.test/index.php?y=2010&d=1", "<html></html>", None)], "url string, html string, fetched_at timestamp")
+    aliases = spark.createDataFrame([("St. A", "Saint A", True), ("B", "Bee", False)], "alias string, canonical string, required boolean")
+    assert [tuple(r) for r in rt.missing_required_aliases(pages, aliases).collect()] == [(2010, "St. A", "Saint A")]
