@@ -61,7 +61,7 @@ def test_quality_rules_name_what_is_broken(spark):
     rows = [(1, good), (2, "short text"), (3, good.upper().replace(" ", "!! ")), (4, "Der " * 90), (5, None)]
     got = by_id(quality.judge(spark.createDataFrame(rows, "doc_id long, text string")), "broken", "kept")
     assert got[1] == ([], True) and got[2][1] is False and got[5][1] is False
-    assert got[3] == (["shouts_per_word"], False) and got[4] == (["repeated_word_share"], False)
+    assert got[3] == (["shouts_per_word", "stop_word_share"], False) and got[4] == (["repeated_word_share"], False)
 
 
 def test_contamination_finds_every_shared_window(spark, docs, texts):
