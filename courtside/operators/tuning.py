@@ -8,7 +8,6 @@ returns one log-loss number to the driver.
 from __future__ import annotations
 
 import itertools
-import json
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -125,12 +124,7 @@ def leaderboard(train_scored: DataFrame, test_scored: DataFrame, nested: DataFra
 
 
 def save_best_models(search: DataFrame, grids, rows: DataFrame, path: str) -> dict[str, md.Fitted]:
-    """Refit each family's best point on all rows and save the settings and scaler."""
-    spark = rows.sparkSession
+    """Refit each family's best point on all rows and save the models to a new table."""
     fitted = {fam: md.fit(fam, rows, p) for fam, p in best_params(search, grids).items()}
-    records = [(fam, json.dumps(f.params, sort_keys=True), json.dumps(
-        {"features": f.scaler.features, "means": f.scaler.means, "stds": f.scaler.stds}),
-                json.dumps(f.extra)) for fam, f in fitted.items()]
-    spark.createDataFrame(records, "family string, params string, scaler string, extra string") \
-        .write.mode("overwrite").parquet(path)
+    md.save(rows.sparkSession, fitted, path)
     return fitted

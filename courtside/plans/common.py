@@ -12,15 +12,15 @@ from courtside.operators import games as gm
 from courtside.operators import rankings as rk
 from courtside.operators import ratings as rt
 from courtside.operators import seasons as ss
-from courtside.session import work_path
+from courtside.session import fresh_path
 from courtside.sources.tables import read_input
 
 
 def run_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """Output folder of a job for one data set, stable across reruns (reruns replace)."""
+    """A new output folder for one run of a job on one data set; earlier output stays as it is."""
     slug = re.sub(r"[^A-Za-z0-9]+", "_", data_dir.strip("/"))[-40:]
     digest = hashlib.sha1(data_dir.encode()).hexdigest()[:10]
-    return work_path(spark, "runs", f"{slug}-{digest}", *parts)
+    return fresh_path(spark, "runs", f"{slug}-{digest}", *parts)
 
 
 class Inputs:

@@ -25,8 +25,8 @@ PROFILE_COLUMNS = ["Season", "TeamID", "Wins", "Losses", "WinPCT", *PROFILE_METR
 def write_clean_games(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     """Write the clean game table (by Season) and the quarantine; return the clean table."""
     clean = gm.clean_games(raw)
-    clean.write.mode("overwrite").partitionBy("Season").parquet(f"{out}/clean_games")
-    gm.quarantine(raw).write.mode("overwrite").partitionBy("Season").parquet(f"{out}/quarantine")
+    clean.write.partitionBy("Season").parquet(f"{out}/clean_games")
+    gm.quarantine(raw).write.partitionBy("Season").parquet(f"{out}/quarantine")
     return read_clean_games(spark, f"{out}/clean_games")
 
 
@@ -79,7 +79,7 @@ def team_season_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season profiles, written partitioned by Season."""
     inp = Inputs(spark, data_dir)
     out = run_dir(spark, data_dir, "profiles")
-    inp.profiles().select(*PROFILE_COLUMNS).write.mode("overwrite").partitionBy("Season").parquet(out)
+    inp.profiles().select(*PROFILE_COLUMNS).write.partitionBy("Season").parquet(out)
     return spark.read.parquet(out).select(*PROFILE_COLUMNS)
 
 
@@ -121,11 +121,11 @@ def page_ratings_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_ratings(spark: SparkSession, pages: DataFrame, aliases: DataFrame, out: str) -> DataFrame:
     """Write per-season rating files, the combined table and the missing-alias audit."""
     ratings = rt.build_ratings(pages, aliases)
-    ratings.write.mode("overwrite").parquet(f"{out}/ratings")
+    ratings.write.parquet(f"{out}/ratings")
     combined = spark.read.parquet(f"{out}/ratings")
-    (combined.repartition("Season").write.mode("overwrite").partitionBy("Season")
+    (combined.repartition("Season").write.partitionBy("Season")
      .option("header", True).csv(f"{out}/ratings_by_season"))
-    rt.missing_required_aliases(pages, aliases).write.mode("overwrite").parquet(f"{out}/missing_required_aliases")
+    rt.missing_required_aliases(pages, aliases).write.parquet(f"{out}/missing_required_aliases")
     return combined
 
 
@@ -256,17 +256,17 @@ def matchup_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_sentences(picks: DataFrame, path: str) -> None:
     (picks.select(F.col("sentence").alias("prediction")).orderBy("prediction").coalesce(1)
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.option("header", True).csv(path))
 
 
 def write_training_set(spark: SparkSession, inp: Inputs, out: str) -> DataFrame:
     """Write the training table by Season and the report of games with feature gaps."""
     training = inp.training_set()
-    training.write.mode("overwrite").partitionBy("Season").parquet(f"{out}/training")
+    training.write.partitionBy("Season").parquet(f"{out}/training")
     written = read_training(spark, f"{out}/training")
     gaps = written.where(F.col("result") == 1).select(
         "Season", "DayNum", "WTeamID", "LTeamID", feat.missing_features(written).alias("missing"))
-    gaps.where(F.size("missing") > 0).write.mode("overwrite").parquet(f"{out}/incomplete_games")
+    gaps.where(F.size("missing") > 0).write.parquet(f"{out}/incomplete_games")
     return written
 
 

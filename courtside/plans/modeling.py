@@ -20,11 +20,16 @@ _TRAINING: dict[tuple, DataFrame] = {}
 _SOURCES = ("games", "tourney", "teams", "seeds", "rankings", "rating_pages", "aliases")
 
 
-def _state(spark: SparkSession, data_dir: str) -> tuple:
-    """Changes when the application, or any file of the input tables, does. Lists files, reads none."""
+def input_files(spark: SparkSession, data_dir: str) -> list[tuple]:
+    """Path, time of change and length of every input file. Lists files, reads none."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .load([f"{data_dir}/{name}.parquet" for name in _SOURCES]).select("path", "modificationTime", "length"))
-    return spark.sparkContext.applicationId, data_dir, frozenset(map(tuple, files.collect()))
+    return [tuple(f) for f in files.collect()]
+
+
+def _state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes when the application, or any file of the input tables, does."""
+    return spark.sparkContext.applicationId, data_dir, frozenset(input_files(spark, data_dir))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +128,7 @@ def baseline_leaderboard_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = ev.rank_per_metric(board, "model", ["accuracy", "f1", "auroc", "neg_log_loss"]) \
         .select("metric", "model", "value", "position")
     out = run_dir(spark, data_dir, "baseline_leaderboard")
-    ranks.write.mode("overwrite").parquet(out)
+    ranks.write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -4,11 +4,10 @@ Both jobs read a folder of Parquet files with the games schema as a file stream,
 file per micro-batch in arrival order, and keep no row out for lateness (there is no
 watermark: a game delivered years late still counts).
 
-``ingest_games`` upserts by game identity through ``foreachBatch``: each micro-batch
-writes its quarantined rows and a per-game delta (earliest delivery, delivery count)
-under its batch id, replacing any earlier attempt of the same batch. A batch replayed
-after a failure therefore overwrites its own output instead of adding to it, and the
-clean table is the merge of all deltas (:func:`clean_table`).
+``ingest_games`` collects games by identity through ``foreachBatch``: each micro-batch appends
+its quarantined rows and a per-game delta (earliest delivery, delivery count) under the name
+of this attempt, and notes the attempt last. Of a batch replayed after a failure only one noted
+attempt counts, and the clean table is the merge of these deltas (:func:`clean_table`).
 
 ``team_records_stream`` is a stateful query: streaming de-duplication on the game
 identity drops re-deliveries and repeats, invalid games are filtered, and a streaming
@@ -18,6 +17,8 @@ updated rows each batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +34,13 @@ def game_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
 def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         flagged = gm.with_validity(batch).persist()
-        (flagged.where(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
+        name = uuid.uuid4().hex
+        attempt = F.lit(name).alias("attempt")
+        flagged.where(F.col("reason").isNotNull()).select("*", attempt).write.mode("append").parquet(f"{out}/quarantine")
         delta = gm.collapse_deliveries(flagged.where(F.col("reason").isNull()).drop("reason"))
-        delta.write.mode("overwrite").parquet(f"{out}/deltas/batch_id={batch_id}")
+        delta.select("*", attempt).write.mode("append").parquet(f"{out}/deltas")
+        done = batch.sparkSession.createDataFrame([(batch_id, name)], "batch_id bigint, attempt string")
+        done.coalesce(1).write.mode("append").parquet(f"{out}/attempts")
         flagged.unpersist()
     return write
 
@@ -51,11 +55,15 @@ def ingest_games(spark: SparkSession, landing_dir: str, out: str, checkpoint: st
     query.awaitTermination()
 
 
+def _counted(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """Rows of one noted attempt for each batch."""
+    attempts = spark.read.parquet(f"{out}/attempts").groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return spark.read.parquet(f"{out}/{table}").join(attempts, "attempt", "left_semi").drop("attempt")
+
+
 def clean_table(spark: SparkSession, out: str) -> DataFrame:
     """The clean game table: all deltas merged by game identity."""
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in GAMES.fields if f.name != "loaded_at")
-    deltas = spark.read.schema(f"{schema}, first_loaded_at timestamp, deliveries bigint, batch_id bigint") \
-        .parquet(f"{out}/deltas")
+    deltas = _counted(spark, out, "deltas")
     return (deltas.groupBy(*GAME_COLUMNS)
             .agg(F.min("first_loaded_at").alias("first_loaded_at"),
                  F.sum("deliveries").cast("bigint").alias("deliveries"))
@@ -63,13 +71,13 @@ def clean_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/quarantine")
+    return _counted(spark, out, "quarantine")
 
 
 def _records_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)) \
-            .write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+        # a replayed batch adds equal rows, which do not change the latest counts
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out}/updates")
     return write
 
 

@@ -1,14 +1,16 @@
 """Streaming upkeep of the ratings table as saved rating pages arrive.
 
-Each micro-batch extracts team rows from its pages (as the batch ratings job does) and
-writes them, tagged with url and fetch time, under its batch id. The current ratings
-keep, for each url, only the rows of its latest fetch, so a page fetched again replaces
-everything it produced before; re-running a batch after a failure overwrites its own
-output.
+Each micro-batch extracts team rows from its pages (as the batch ratings job does), appends
+them under a name of their own, and then notes which urls that write covers. The current
+ratings keep, for each url, only the rows of one write: the latest fetch, and the last noted
+of equal fetches. A page delivered twice, or a batch run again after a failure, thus counts
+once, and nothing written before is removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,9 @@ from courtside.schemas import RATING_PAGES
 
 def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = rt.latest_pages(batch)
-        rows = rt.page_team_rows(latest).join(latest.select("url", "fetched_at"), "url")
-        fetched = latest.select("url", "fetched_at")
-        rows.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
-        fetched.write.mode("overwrite").parquet(f"{out}/fetches/batch_id={batch_id}")
+        latest, written = rt.latest_pages(batch), F.lit(f"{batch_id:012d}-{uuid.uuid4().hex}").alias("written")
+        rt.page_team_rows(latest).select("*", written).write.mode("append").parquet(f"{out}/rows")
+        latest.select("url", "fetched_at", written).write.mode("append").parquet(f"{out}/fetches")
     return write
 
 
@@ -37,6 +37,6 @@ def ingest_pages(spark: SparkSession, landing_dir: str, out: str, checkpoint: st
 
 def current_ratings(spark: SparkSession, out: str, aliases: DataFrame) -> DataFrame:
     """Ratings from the latest fetch of every url seen so far, names canonical."""
-    fetches = spark.read.parquet(f"{out}/fetches").groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
-    rows = spark.read.parquet(f"{out}/rows").join(fetches, ["url", "fetched_at"], "left_semi")
+    fetches = spark.read.parquet(f"{out}/fetches").groupBy("url").agg(F.max_by("written", F.struct("fetched_at", "written")).alias("written"))
+    rows = spark.read.parquet(f"{out}/rows").join(fetches, ["url", "written"], "left_semi")
     return rt.canonical_names(rows, aliases).select("Season", "TeamName", "AdjO", "AdjD", "AdjEM")

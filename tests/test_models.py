@@ -76,7 +76,7 @@ def test_tree_expression_matches_mllib(spark):
     rows = mirrored_rows(spark, 100).withColumn("label", F.col("result").cast("double"))
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     model = DecisionTreeClassifier(maxDepth=3, minInstancesPerNode=5, seed=1).fit(vec)
-    expr = trees.to_column(trees.tree_of(model), list(FEATURES), trees.positive_share)
+    expr = trees.to_column(trees.compact(trees.tree_of(model), trees.positive_share, list(FEATURES)))
     out = model.transform(vec).select(vector_to_array("probability")[1].alias("ml"), expr.alias("ours"))
     for r in out.collect():
         assert r.ours == pytest.approx(r.ml, abs=1e-12)
@@ -127,3 +127,32 @@ def test_forest_scores_do_not_depend_on_row_order(spark, small_dir):
     rows = training_table(spark, small_dir).dropna()
     scored = lambda train: {tuple(r)[:3]: r.p for r in md.fit("random_forest", train, {}).score(rows).select("Season", "WTeamID", "LTeamID", "p").collect()}
     assert scored(rows) == scored(rows.orderBy(F.rand(5)).repartition(5))
+
+
+def test_saved_models_score_as_before(spark, tmp_path):
+    rows = mirrored_rows(spark, 60)
+    small = {"rbf_svm": {"components": 16, "calibration_folds": 2}, "gradient_boosting": {"trees": 3},
+             "newton_boosting": {"rounds": 3}, "random_forest": {"trees": 5}}
+    fitted = {family: md.fit(family, rows, small.get(family)) for family in md.FAMILIES}
+    md.save(spark, fitted, str(tmp_path / "models"))
+    loaded = md.load(spark, str(tmp_path / "models"))
+    assert set(loaded) == set(md.FAMILIES)
+    for family, model in fitted.items():
+        wanted, got = (sorted(map(tuple, md.scored_rows(m, rows).collect())) for m in (model, loaded[family]))
+        assert got == wanted, family
+
+
+def test_every_boosted_tree_takes_the_learning_rate(spark):
+    # from margin 0 a leaf's Newton step is sum(y - 0.5) / sum(0.25), between -2 and 2
+    rows = mirrored_rows(spark, 90, seed=5)
+    s = md.scored_rows(md.fit("gradient_boosting", rows, {"trees": 1, "depth": 2}), rows).toPandas()
+    assert s.margin.nunique() > 1
+    for margin, leaf in s.groupby("margin"):
+        assert margin == pytest.approx(0.1 * (leaf.label - 0.5).sum() / (0.25 * len(leaf)), abs=1e-12)
+
+
+def test_children_keep_the_minimum_hessian(spark):
+    # 20 rows at margin 0 weigh 5 together: no two children can hold 3 each
+    rows = mirrored_rows(spark, 10)
+    whole = md.fit("newton_boosting", rows, {"rounds": 1, "min_child_weight": 3.0})
+    assert not isinstance(whole.model["trees"][0], list)
