@@ -13,7 +13,7 @@ def final_rankings(rankings: DataFrame, snapshots=FINAL_SNAPSHOTS) -> DataFrame:
     """One rank per (Season, TeamID) from the exact snapshot days (not an as-of lookup).
 
     Exact repeated rows count once. A team-season with two different ranks makes the
-    job fail with a message naming the key.
+    job fail with a message naming every such key.
     """
     cond = None
     for system, day in snapshots:
@@ -24,8 +24,9 @@ def final_rankings(rankings: DataFrame, snapshots=FINAL_SNAPSHOTS) -> DataFrame:
         F.min("SystemName").alias("SystemName"),
         F.min("OrdinalRank").alias("OrdinalRank"),
         F.count_distinct("OrdinalRank").alias("_ranks"))
-    message = F.concat(F.lit("conflicting final ranks for Season="), F.col("Season").cast("string"),
-                       F.lit(" TeamID="), F.col("TeamID").cast("string"))
+    key = F.concat(F.lit("Season="), F.col("Season").cast("string"), F.lit(" TeamID="), F.col("TeamID").cast("string"))
+    keys = agg.where(F.col("_ranks") > 1).agg(F.array_join(F.sort_array(F.collect_list(key)), ", "))
+    message = F.concat(F.lit("conflicting final ranks for "), keys.scalar())
     checked = F.when(F.col("_ranks") > 1, F.raise_error(message).cast("int")).otherwise(F.col("OrdinalRank"))
     return agg.select("Season", "TeamID", "SystemName", checked.alias("OrdinalRank"))
 
