@@ -1,7 +1,7 @@
-"""Personal data: pattern matches, and the terms around them that give them away.
+"""Personal data: pattern matches, and the terms that give them away.
 
 Direct identifiers are found by their form. Other words can reveal them too: if a rare name
-stands beside the same e-mail address in document after document, removing the address alone
+stands only in documents that hold a certain e-mail address, removing the address alone
 protects nobody. Following the information-theoretic view of Sanchez and Batet, a term t
 reveals an entity e as far as their pointwise mutual information reaches the information
 content of e, both estimated from how many documents of the corpus hold them:
@@ -28,11 +28,10 @@ from courtside.llm.tables import bound_batches, stored
 from courtside.llm.words import LETTERS, Words, mix, row_ids, slices
 
 KINDS = ("email", "ip", "card", "phone", "term")
-CONTEXT_CHARS = 80
-MIN_DOCUMENTS = 3
 GENERALISE = 0.8
 REMOVE = 0.95
 HELD_TERMS = 1 << 18  # terms that a task counts in memory before it passes them on
+COMMON_SHARE = 0.001  # terms in a larger share of all documents are few enough to be known to every task
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -87,40 +86,40 @@ def _entity(kind: str, value: str) -> str:
     return f"{kind}:{re.sub('[^0-9]', '', value) if kind in ('card', 'phone') else value.lower()}"
 
 
-def _nearby(text: str, start: int, end: int, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Whole terms within ``CONTEXT_CHARS`` of a span and outside all identifiers, in lower case."""
-    low, high = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
-    out = []
-    for m in _TERM.finditer(text, low, high):
-        a, b = m.span()
-        cut = a == low > 0 and _TERM.match(text[low - 1] * 3) or b == high < len(text) and _TERM.match(text[high] * 3)
-        if not cut and not any(a < y and x < b for _, x, y in taken):
-            out.append((m[0].encode().lower().decode(), a, b))
+def _terms(text: str, taken: list[tuple[str, int, int]]) -> dict[str, list[int]]:
+    """Where each term stands outside all identifiers, in lower case."""
+    spans, at = sorted((a, b) for _, a, b in taken), 0
+    out: dict[str, list[int]] = {}
+    for m in _TERM.finditer(text):
+        start, end = m.span()
+        while at < len(spans) and spans[at][1] <= start:
+            at += 1
+        if at == len(spans) or spans[at][0] >= end:
+            out.setdefault(m[0].encode().lower().decode(), []).append(start)
     return out
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """``row``, ``doc_id``, ``found`` (direct identifiers) and ``near`` (entity, term, start, end)."""
+    """``row``, ``doc_id``, ``found`` (direct identifiers), their ``entities``, and all ``terms`` beside any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = row_ids()
         for batch in slices(batches, "text"):
-            found, near = [], []
+            found, entities, terms = [], [], []
             for text in batch.column("text").to_pylist():
                 spans = direct_identifiers(text)
                 found.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-                near.append([
-                    {"entity": _entity(k, text[a:b]), "term": t, "start": x, "end": y}
-                    for k, a, b in spans for t, x, y in _nearby(text, a, b, spans)
-                ])
+                entities.append(sorted({_entity(k, text[a:b]) for k, a, b in spans}))
+                terms.append([{"term": t, "starts": at} for t, at in _terms(text, spans).items()] if spans else [])
             yield pa.RecordBatch.from_arrays([
                 pa.array([next(rows) for _ in found], pa.int64()), batch.column("doc_id"),
                 pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))),
-                pa.array(near, pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))),
-            ], ["row", "doc_id", "found", "near"])
+                pa.array(entities, pa.list_(pa.string())),
+                pa.array(terms, pa.list_(pa.struct([("term", pa.string()), ("starts", pa.list_(pa.int64()))]))),
+            ], ["row", "doc_id", "found", "entities", "terms"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"row bigint, doc_id {kind}, found array<struct<kind:string,start:bigint,end:bigint>>, near array<struct<entity:string,term:string,start:bigint,end:bigint>>",
+        run, f"row bigint, doc_id {kind}, found array<struct<kind:string,start:bigint,end:bigint>>, entities array<string>, terms array<struct<term:string,starts:array<bigint>>>",
     )
 
 
@@ -158,41 +157,62 @@ def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("n").alias("with_term"))
 
 
-def find_disclosures(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
+def _candidates(scanned: DataFrame, with_term: DataFrame, total: int, generalise: float) -> DataFrame:
+    """``row``, ``term``, ``starts``, ``holders`` and ``with_entity``: the terms that may disclose an entity of their document.
+
+    Entities that stand in the same documents are disclosed alike, so they count as one, named
+    by these documents (``holders``): a long list of addresses costs no more than a single one.
+    A term in more than N (with_entity / N)^generalise of N documents cannot reach the threshold.
+    """
+    own = scanned.select("row", F.explode("entities").alias("entity"))
+    held = own.groupBy("entity").agg(
+        F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("_a"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("_b"),
+    )
+    held = stored(held.select("entity", "with_entity", F.concat_ws(":", "with_entity", "_a", "_b").alias("holders")), "entity-holders")
+    groups = own.join(held, "entity").groupBy("row").agg(F.collect_set(F.struct("holders", "with_entity")).alias("groups"))
+    common = with_term.where(F.col("with_term") > COMMON_SHARE * total)
+    in_reach = lambda g: F.coalesce("with_term", F.lit(0)) <= 1.000001 * total * F.pow(g["with_entity"] / F.lit(float(total)), F.lit(generalise))
+    return (
+        scanned.select("row", "terms").join(groups, "row").select("row", "groups", F.inline("terms"))
+        .join(F.broadcast(common), "term", "left")
+        .select("row", "term", "starts", F.inline(F.filter("groups", in_reach)))
+    )
+
+
+def find_disclosures(docs: DataFrame, min_documents: int = 1, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
     """Per row: ``doc_id`` and ``spans``, an array of (kind, start, end, action).
 
     Direct identifiers come first, by kind, with the action "mask". Spans of kind "term" are
-    words near an identifier that stand beside the same one in ``min_documents`` documents
-    and disclose it by ``generalise`` or more ("generalise") or ``remove`` or more
-    ("remove"). Counts cover every document. Terms are touched only where the identifier
-    itself stands, so texts without personal data have no spans; nor have null and empty
-    texts. A repeated row counts as a document of its own.
+    words that disclose an identifier of the same document by ``generalise`` or more
+    ("generalise") or ``remove`` or more ("remove"), wherever they stand in it. Counts cover
+    every document, each as a whole; pairs found together in fewer than ``min_documents`` are
+    passed over. Texts without personal data have no spans; nor have null and empty texts. A
+    repeated row counts as a document of its own.
     """
     bound_batches(docs.sparkSession)
     scanned = stored(_scan(docs), "identifiers")
     total = scanned.count()
-    near = scanned.select("row", F.inline("near"))
-    pairs = near.select("row", "entity", "term").distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= min_documents)
-    pairs = stored(pairs, "entity-terms")
-    with_term = stored(_document_counts(docs, pairs.select("term").distinct()), "term-counts")
-    with_entity = near.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
+    with_term = stored(_document_counts(docs, scanned.select(F.explode("terms.term").alias("term")).distinct()), "term-counts")
+    candidates = stored(_candidates(scanned, with_term, total, generalise), "entity-terms")
     content = F.log(F.lit(float(max(total, 1))) / F.col("with_entity"))
     shared = F.log(F.col("together") * F.lit(float(total)) / (F.col("with_term") * F.col("with_entity")))
     revealing = (
-        pairs.join(with_term, "term").join(with_entity, "entity")
+        candidates.groupBy("holders", "with_entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= min_documents)
+        .join(with_term, "term")
         .withColumn("disclosure", F.when(content > 0, shared / content).otherwise(0.0))
         .where(F.col("disclosure") >= generalise)
-        .select("entity", "term", F.when(F.col("disclosure") >= remove, "remove").otherwise("generalise").alias("action"))
+        .select("holders", "term", F.when(F.col("disclosure") >= remove, "remove").otherwise("generalise").alias("action"))
     )
     terms = (
-        near.join(stored(revealing, "revealing-terms"), ["entity", "term"])
-        .groupBy("row", "start", "end").agg(F.max("action").alias("action"))
+        candidates.join(stored(revealing, "revealing-terms"), ["holders", "term"])
+        .select("row", F.explode("starts").alias("start"), F.char_length("term").alias("length"), "action")
+        .groupBy("row", "start", (F.col("start") + F.col("length")).alias("end")).agg(F.max("action").alias("action"))
         .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "action"))).alias("terms"))
     )
     as_span = lambda s, kind, action: F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"), action.alias("action"))
     direct = F.transform("found", lambda s: as_span(s, s["kind"], F.lit("mask")))
     indirect = F.transform("terms", lambda s: as_span(s, F.lit("term"), s["action"]))
-    return scanned.join(terms, "row", "left").select("doc_id", F.when(F.col("terms").isNull(), direct).otherwise(F.concat(direct, indirect)).alias("spans"))
+    return scanned.select("row", "doc_id", "found").join(terms, "row", "left").select("doc_id", F.when(F.col("terms").isNull(), direct).otherwise(F.concat(direct, indirect)).alias("spans"))
 
 
 def sanitise(docs: DataFrame, disclosures: DataFrame) -> DataFrame:

@@ -130,6 +130,20 @@ def test_terms_that_disclose_an_address(spark):
     assert clean[0][0] == filler[0] and "Zweibrook" not in clean[1000][0] and "<email>" in clean[1000][0]
 
 
+def test_terms_disclose_from_anywhere_in_the_document(spark):
+    # invented letters: the name stands far from the address, and again in the middle
+    filler = [" ".join(t.split()) for t in made_up_texts(300, seed=9)[0]]
+    far = " ".join(filler[:5])
+    rows = [(i, t) for i, t in enumerate(filler)]
+    rows += [(1000 + i, f"Zweibrook {far} zweibrook {far} jo@mail.example.com") for i in range(4)]
+    rows += [(2000, f"Quillhaven {far} al@mail.example.com, bo@mail.example.com")]
+    spans = {r.doc_id: r.spans for r in disclosure.find_disclosures(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    marked = lambda i: [(dict(rows)[i][s["start"] : s["end"]], s["action"]) for s in spans[i] if s["kind"] == "term"]
+    assert all(marked(1000 + i) == [("Zweibrook", "remove"), ("zweibrook", "remove")] for i in range(4))
+    assert marked(2000) == [("Quillhaven", "remove")]
+    assert not any(spans[i] for i in range(len(filler)))
+
+
 def test_line_dedup(docs, texts):
     done = lines.dedup_lines(docs).select("document.doc_id", "n_lines", "n_dropped", F.coalesce("kept", F.lit("")).alias("kept"))
     want = {i: rest for i, *rest in brute.deduped_lines(list(enumerate(texts)))}
