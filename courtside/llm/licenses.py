@@ -1,8 +1,9 @@
 """License scans by template-markup matching.
 
 A template is license wording with markup: ``[...]`` may be absent, ``{n}`` stands for up to
-``n`` words that a licensor may replace. It is compiled into an automaton over words, which
-accepts a passage only if all mandatory wording stands there, word for word. The automaton
+``n`` words that a licensor may replace, ``a|b-c`` for either the word a or the words b c. It is
+compiled into an automaton over words, which accepts a passage only if all mandatory wording
+stands there, word for word, so licenses are written out to their end. The automaton
 starts where the template's first three words stand; these places are found by hash for a
 whole batch of texts at once.
 """
@@ -34,15 +35,30 @@ TEMPLATES: list[tuple[str, str]] = [
         documentation files [the software] to deal in the software without restriction including without limitation the rights
         to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom
         the software is furnished to do so subject to the following conditions the above copyright notice and this permission
-        notice [including the next paragraph] shall be included in all copies or substantial portions of the software"""),
-    ("isc", """permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
-        provided that the above copyright notice and this permission notice appear in all copies"""),
+        notice [including the next paragraph] shall be included in all copies or substantial portions of the software
+        the software is provided as is without warranty of any kind express or implied including but not limited to the
+        warranties of merchantability fitness for a particular purpose and noninfringement|non-infringement in no event shall
+        {12} be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from
+        out of or in connection with the software or the use or other dealings in the software"""),
+    ("isc", """permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted
+        provided that the above copyright notice and this permission notice appear in all copies
+        the software is provided as is and {12} disclaims all warranties with regard to this software including all implied
+        warranties of merchantability and fitness in no event shall {12} be liable for any special direct indirect or
+        consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of
+        contract negligence or other tortious action arising out of or in connection with the use or performance of this
+        software"""),
     ("bsd", """redistribution and use in source and binary forms with or without modification are permitted provided that the
         following conditions are met [1] redistributions of source code must retain the above copyright notice this list of
         conditions and the following disclaimer [2] redistributions in binary form must reproduce the above copyright notice
         this list of conditions and the following disclaimer in the documentation and or other materials provided with the
         distribution [[3] neither the name of {12} nor the names of its contributors may be used to endorse or promote products
-        derived from this software without specific prior written permission]"""),
+        derived from this software without specific prior written permission]
+        this software is provided by {12} as is and any express or implied warranties including but not limited to the implied
+        warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be liable for
+        any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of
+        substitute goods or services loss of use data or profits or business interruption however caused and on any theory of
+        liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the
+        use of this software even if advised of the possibility of such damage"""),
     ("apache-2", """licensed under the apache license version 2 0 [the license] you may not use this {4} except in compliance with
         the license"""),
     ("gpl-3", "gnu general public license [as published by the free software foundation] [either] version 3"),
@@ -70,16 +86,30 @@ class Automaton:
                     self._add(None)
                 for state in range(first, len(self.steps) - 1):
                     self.skips[state].append(len(self.steps) - 1)
+            elif "|" in token:
+                first, ends = len(self.steps) - 1, []
+                for choice in token.split("|"):
+                    self.skips[first].append(self._state())
+                    for word in choice.split("-"):
+                        self._add(word)
+                    ends.append(len(self.steps) - 1)
+                after = self._state()
+                for state in ends:
+                    self.skips[state].append(after)
             else:
                 self._add(token)
         self.anchor = tokens[:ANCHOR]
-        if any(t[0] in "[]{" for t in self.anchor) or len(self.anchor) < ANCHOR:
+        if any(t[0] in "[]{" or "|" in t for t in self.anchor) or len(self.anchor) < ANCHOR:
             raise ValueError(f"a template begins with {ANCHOR} mandatory words: {template[:60]}")
 
     def _add(self, word: str | None) -> None:
         self.steps[-1].setdefault(word, []).append(len(self.steps))
+        self._state()
+
+    def _state(self) -> int:
         self.steps.append({})
         self.skips.append([])
+        return len(self.steps) - 1
 
     def _reach(self, states: set[int]) -> set[int]:
         todo = list(states)
