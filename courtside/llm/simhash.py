@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -192,8 +193,23 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates, with all its columns.
 
-    Rows without an id stay.
+    Of repeated rows (the same id and fingerprint) one stays. Rows without an id all stay.
     """
-    surplus = near_duplicates(docs, shingle, radius).where("doc_id <> component_id").select(F.col("doc_id").alias("_surplus"))
-    surplus = stored(surplus.distinct(), "near-copies")
-    return docs.join(surplus, docs["doc_id"] == surplus["_surplus"], "left_anti")
+    # by id alone: a fingerprint that many documents share would put them all into one task
+    found = near_duplicates(docs, shingle, radius).where("doc_id is not null").groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") != F.col("component_id")).alias("is_surplus"), F.count("*").alias("n_rows"),
+    )
+    found = stored(found.where("is_surplus or n_rows > 1"), "near-copies")
+    surplus = found.where("is_surplus").select(F.col("doc_id").alias("_surplus"))
+    kept = docs.join(surplus, docs["doc_id"] == surplus["_surplus"], "left_anti")
+    repeated = found.where("not is_surplus").select(F.col("doc_id").alias("_repeated"))
+    if repeated.isEmpty():
+        return kept
+
+    @F.pandas_udf("long")
+    def printed(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.fromiter((fingerprint(text, shingle) for text in texts), np.uint64, len(texts)).view(np.int64))
+
+    is_repeated = kept["doc_id"] == repeated["_repeated"]
+    one_each = kept.join(repeated, is_repeated, "left_semi").withColumn("_fingerprint", printed("text")).dropDuplicates(["doc_id", "_fingerprint"])
+    return kept.join(repeated, is_repeated, "left_anti").union(one_each.drop("_fingerprint"))

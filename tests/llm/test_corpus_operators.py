@@ -297,3 +297,10 @@ def test_repeated_rows_keep_their_number(docs):
 def test_near_dedup_keeps_one_of_each_group(docs, texts):
     kept = {r.doc_id for r in simhash.keep_one_of_each(docs).select("doc_id").collect()}
     assert kept == set(brute.groups([(i, brute.fingerprint(t)) for i, t in enumerate(texts)]).values())
+
+
+def test_near_dedup_keeps_one_of_repeated_rows(spark, docs, texts):
+    twice = docs.union(docs).union(spark.createDataFrame([(None, "no id")] * 2, "doc_id long, text string").select(*[c if c in ("doc_id", "text") else F.lit(None).alias(c) for c in docs.columns]))
+    kept = [r.doc_id for r in simhash.keep_one_of_each(twice).select("doc_id").collect()]
+    want = set(brute.groups([(i, brute.fingerprint(t)) for i, t in enumerate(texts)]).values())
+    assert kept.count(None) == 2 and sorted(i for i in kept if i is not None) == sorted(want)
