@@ -62,7 +62,7 @@ def pack(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, group_pieces:
     capacity is cut into full pieces and a rest; all others stay whole. Null and empty texts
     are one piece with an end mark. Repeated rows are packed each for itself.
 
-    Each task packs the pieces it reads, ``group_pieces`` at a time, so nothing is shuffled and
+    Each task packs the pieces it reads, ``group_pieces`` at a time however they arrive, so nothing is shuffled and
     memory is bounded by that many pieces; a group leaves a few sequences partly filled.
     """
     bound_batches(docs.sparkSession)
@@ -75,15 +75,28 @@ def pack(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, group_pieces:
         F.substring("bytes", F.col("piece") * largest + 1, F.lit(largest)).alias("content"),
     )
 
+    def packed(group: list[pa.RecordBatch], ids: Iterator[int]) -> Iterator[pa.RecordBatch]:
+        bins, positions, sizes = best_fit([n for part in group for n in part.column("n_tokens").to_pylist()], capacities)
+        sequences, sizes, at = np.fromiter((next(ids) for _ in sizes), np.int64, len(sizes))[bins], np.array(sizes, np.int32)[bins], 0
+        for part in group:
+            own = slice(at, at + part.num_rows)
+            placed = [pa.array(sequences[own]), pa.array(positions[own], pa.int32()), pa.array(sizes[own])]
+            yield pa.RecordBatch.from_arrays([*part.columns[:4], *placed, part.column("content")], [*part.schema.names[:4], "sequence_id", "position", "capacity", "content"])
+            at += part.num_rows
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = row_ids()
+        group, missing = [], group_pieces
         for batch in batches:
-            for at in range(0, batch.num_rows, group_pieces):
-                group = batch.slice(at, group_pieces)
-                bins, positions, sizes = best_fit(group.column("n_tokens").to_pylist(), capacities)
-                sequences = np.fromiter((next(ids) for _ in sizes), np.int64, len(sizes))
-                placed = [pa.array(sequences[bins]), pa.array(positions, pa.int32()), pa.array(np.array(sizes, np.int32)[bins])]
-                yield pa.RecordBatch.from_arrays([*group.columns[:4], *placed, group.column("content")], [*group.schema.names[:4], "sequence_id", "position", "capacity", "content"])
+            while batch.num_rows:
+                group.append(batch.slice(0, missing))
+                batch = batch.slice(group[-1].num_rows)
+                missing -= group[-1].num_rows
+                if not missing:
+                    yield from packed(group, ids)
+                    group, missing = [], group_pieces
+        if group:
+            yield from packed(group, ids)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return pieces.mapInArrow(place, f"doc_id {kind}, piece int, start bigint, n_tokens int, sequence_id bigint, position int, capacity int, content binary")

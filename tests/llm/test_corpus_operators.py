@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import brute
 import numpy as np
@@ -241,6 +242,19 @@ def test_packing_is_an_exact_round_trip(docs, texts):
     assert sum(r.n_tokens for r in rows) > 0.9 * sum(own[0].capacity for own in bins.values())
 
 
+def test_packing_fills_sequences_across_batches(spark):
+    docs = spark.createDataFrame([(i, "x" * 63) for i in range(40)], "doc_id long, text string").coalesce(1)
+    conf = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "3")
+    try:
+        rows = packing.pack(docs, (64, 512), group_pieces=16).collect()
+    finally:
+        spark.conf.set(conf, before)
+    filled = Counter(r.sequence_id for r in rows)
+    assert sorted(r.doc_id for r in rows) == list(range(40)) and sorted(filled.values()) == [8] * 5
+
+
 def test_hilbert_curve_visits_every_cell_by_single_steps():
     for n, bits in ((2, 3), (3, 2), (4, 2)):
         cells = np.stack(np.meshgrid(*[np.arange(1 << bits)] * n), -1).reshape(-1, n)
