@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import contamination, disclosure, language, licenses, lines, packing, quality, sharding, simhash, urls
+from courtside.llm import (
+    contamination, disclosure, harmonic, language, licenses, lines, manifest, packing, quality, sharding, simhash, urls, whitening,
+)
 
 #: Host, path prefix and verdict of the standing URL rules; a rule holds for its host and all subdomains.
 URL_RULES: list[tuple[str, str, str]] = [
@@ -102,3 +104,33 @@ def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     return urls.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def _hex(digest: str) -> Column:
+    return F.lower(F.hex(digest)).alias(digest)
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a Merkle manifest, and whether a copy of it still fits.
+
+    The copies checked have lost their capitals in every third document, by a checksum of its id.
+    """
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    copy = F.when(altered, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    proofs = manifest.prove(_table(spark, data_dir, "documents"), [*fields, "text"], manifest.record_digest([*fields, copy]))
+    return proofs.select(
+        "doc_id", _hex("leaf"), _hex("subroot"), _hex("root"), F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"), _hex("folded_root"), "verified",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened coordinates along the leading 32 components."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def token_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens, cut into pieces and placed in sequences of one length."""
+    placed = harmonic.pack_tokens(_table(spark, data_dir, "documents"))
+    return placed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
