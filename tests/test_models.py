@@ -1,12 +1,17 @@
 """Model families on invented, separable-by-noise data with known structure."""
 
+import os
+
 import numpy as np
 import pytest
+from conftest import data_root
 from pyspark.sql import functions as F
 
 from courtside.operators import evaluation as ev
 from courtside.operators import models as md
 from courtside.operators import splits as sp
+from courtside.operators import trees
+from courtside.operators.blocks import all_before_each, make_blocks, one_subset
 from courtside.operators.scaling import fit_scaler
 from courtside.schemas import FEATURES
 
@@ -64,22 +69,64 @@ def test_families_beat_chance(spark, family):
     s = md.scored_rows(md.fit(family, train, params), test)
     acc = s.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     assert acc > 0.6
-    if family != "linear_svm":
+    if family == "decision_tree":
+        # some leaves hold one label only, so a single surprise costs log(1e-15); see the next test
+        assert ev.metrics(s, []).first().auroc > 0.7
+    elif family != "linear_svm":
         assert ev.metrics(s, []).first().log_loss < 0.693
 
 
-def test_tree_expression_matches_mllib(spark):
-    from pyspark.ml.classification import DecisionTreeClassifier
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-    from courtside.operators import trees
-    rows = mirrored_rows(spark, 100).withColumn("label", F.col("result").cast("double"))
-    vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    model = DecisionTreeClassifier(maxDepth=3, minInstancesPerNode=5, seed=1).fit(vec)
-    expr = trees.to_column(trees.compact(trees.tree_of(model), trees.positive_share, list(FEATURES)))
-    out = model.transform(vec).select(vector_to_array("probability")[1].alias("ml"), expr.alias("ours"))
-    for r in out.collect():
-        assert r.ours == pytest.approx(r.ml, abs=1e-12)
+def test_single_tree_beats_chance_on_tournament_games(spark):
+    from courtside.plans.modeling import decision_tree_scores
+    scores = ev.metrics(decision_tree_scores(spark, os.path.join(data_root(), "sf0.01")), []).first()
+    assert scores.log_loss < 0.693 and scores.auroc > 0.6
+
+
+def gini(y):
+    return len(y) * (y.mean() * (1 - y.mean())) if len(y) else 0.0
+
+
+def test_tree_takes_the_best_split_and_keeps_sibling_leaves_apart(spark):
+    rows = mirrored_rows(spark, 100)
+    fitted = md.fit("decision_tree", rows, {"depth": 1, "leaf_frac": 0.1, "split_frac": 0.0})
+    (feature, threshold, left, right), = fitted.model["trees"]
+    scaled = fitted.scaler.transform(rows).toPandas()
+    y = scaled["result"].to_numpy()
+    side = (scaled[feature] <= threshold).to_numpy()
+    assert (left, right) == pytest.approx((y[side].mean(), y[~side].mean()), abs=1e-12)
+    cost = {}
+    for f in FEATURES:
+        ends = np.unique(np.quantile(scaled[f], np.arange(32) / 31, method="inverted_cdf"))
+        for cut in (ends[1:] + ends[:-1]) / 2:
+            below = (scaled[f] <= cut).to_numpy()
+            if min(below.sum(), (~below).sum()) >= 20:
+                cost[f, cut] = gini(y[below]) + gini(y[~below])
+    assert gini(y[side]) + gini(y[~side]) == pytest.approx(min(cost.values()), abs=1e-9)
+    # both leaves predict label 1 here, yet they differ in how sure they are
+    sure = md.fit("decision_tree", rows.where("result = 1 OR WTeamID % 4 = 0"), {"depth": 2, "leaf_frac": 0.1, "split_frac": 0.0})
+    leaves = lambda t: leaves(t[2]) + leaves(t[3]) if isinstance(t, list) else [t]
+    assert sum(v > 0.5 for v in leaves(sure.model["trees"][0])) > 1
+
+
+def test_smaller_limits_are_served_by_one_tree(spark):
+    blocks = make_blocks(one_subset(mirrored_rows(spark, 150).withColumn("label", F.col("result"))))
+    for split in ("squares", "entropy"):
+        whole, = trees.grow(blocks, [trees.Plan(0, 4, 4, split=split, columns=5, bagged=True)])
+        for depth, least in ((1, 2), (2, 60), (4, 90), (3, 2)):
+            alone, = trees.grow(blocks, [trees.Plan(0, 4, depth, split=split, columns=5, bagged=True, least_split=least)])
+            assert [trees.compact(trees.pruned(t, depth, least), blocks.edges[0]) for t in whole] == [trees.compact(t, blocks.edges[0]) for t in alone]
+    blocks.release()
+
+
+def test_shared_passes_grow_the_trees_of_separate_fits(spark, monkeypatch):
+    monkeypatch.setattr(trees, "REFRESH_PASSES", 3)
+    rows = mirrored_rows(spark, 120).withColumn("label", F.col("result"))
+    settings = {**md.DEFAULTS["newton_boosting"], "rounds": 5, "depth": 3}
+    shared = md.fit_trees("newton_boosting", all_before_each(rows.where("Season < 2006"), "Season"), settings)
+    assert sorted(shared) == [2001, 2002, 2003, 2004, 2005]
+    monkeypatch.setattr(trees, "ON_DRIVER_BYTES", 0)
+    for season, fitted in shared.items():
+        assert md.to_json(md.fit("newton_boosting", rows.where(F.col("Season") < season), settings)) == md.to_json(fitted)
 
 
 def test_newton_boosting_learns(spark):
