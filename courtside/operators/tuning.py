@@ -1,22 +1,28 @@
 """Grid search with game-grouped folds, nested cross-validation and the leaderboard.
 
-Every grid point of every fold is an independent MLlib fit. The fits are submitted
-from a thread pool so Spark's scheduler runs their jobs concurrently; each fit only
-returns one log-loss number to the driver.
+The fits of a search overlap, so they are not made one by one. All folds and points share each
+pass over the rows (:mod:`courtside.operators.trees`, :mod:`courtside.operators.margins`). One
+large forest serves all smaller ones, a deep tree all shallower ones and all greater split
+minimums, and a long boosting run all shorter ones.
 """
 
 from __future__ import annotations
 
 import itertools
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from dataclasses import replace
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.operators import evaluation as ev
+from courtside.operators import margins, trees
 from courtside.operators import models as md
+from courtside.operators.blocks import Block, Blocks, all_but_each, make_blocks
 from courtside.operators.splits import game_folds
+from courtside.schemas import FEATURES
 
 
 def _grid(**axes) -> list[dict[str, Any]]:
@@ -41,9 +47,6 @@ FULL_GRIDS: dict[str, list[dict[str, Any]]] = {
 }
 """The search grids of each family."""
 
-PARALLEL_FITS = 8
-
-
 def params_text(params: dict[str, Any]) -> str:
     """name=value pairs sorted by name, e.g. 'C=0.1,gamma=0.001'."""
     return ",".join(f"{k}={params[k]}" for k in sorted(params))
@@ -56,21 +59,91 @@ def fold_log_loss(family: str, rows: DataFrame, fold: int, params: dict) -> floa
     return float(scored.agg(F.avg(ev.log_loss_term())).collect()[0][0])
 
 
-def grid_search(spark: SparkSession, rows: DataFrame, grids: dict[str, list[dict]], folds: int = 10,
-                seed: int = 42, parallel: int = PARALLEL_FITS) -> DataFrame:
+def grid_search(spark: SparkSession, rows: DataFrame, grids: dict[str, list[dict]], folds: int = 10, seed: int = 42) -> DataFrame:
     """One row per (family, params): mean over folds of minus log loss, and the best flag."""
-    foldrows = game_folds(rows, folds, seed).persist()
-    present = sorted(r.fold for r in foldrows.select("fold").distinct().collect())
-    tasks = [(fam, p, k) for fam, pts in grids.items() for p in pts for k in present]
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        losses = list(pool.map(lambda t: fold_log_loss(t[0], foldrows, t[2], t[1]), tasks))
-    foldrows.unpersist()
-    table: dict[tuple[str, str], list[float]] = {}
-    for (fam, p, _), loss in zip(tasks, losses):
-        table.setdefault((fam, params_text(p)), []).append(-loss)
-    out = [(fam, txt, sum(v) / len(v)) for (fam, txt), v in table.items()]
-    df = spark.createDataFrame(out, "family string, params string, mean_neg_log_loss double")
-    return mark_best(df)
+    if "label" not in rows.columns:
+        rows = rows.withColumn("label", F.col("result"))
+    folded = game_folds(rows, folds, seed).persist()
+    points = [(family, {**md.DEFAULTS[family], **p}) for family, grid in grids.items() for p in grid]
+    names = [(family, params_text(p)) for family, grid in grids.items() for p in grid]
+    blocks = make_blocks(all_but_each(folded, "fold"))
+    losses: dict[tuple[int, int], float] = {}
+    by_family = lambda *families: [(i, f, p) for i, (f, p) in enumerate(points) if f in families]
+    if grown := by_family("decision_tree", "random_forest", "gradient_boosting", "newton_boosting"):
+        losses |= _losses(blocks, _search_trees(blocks, grown))
+    if linear := by_family("logistic"):
+        losses |= _losses(blocks, _search_logistic(blocks, linear))
+    if machines := by_family("rbf_svm"):
+        losses |= _losses(blocks, _search_machines(folded, machines, folds, list(blocks.rows)))
+    blocks.release()
+    folded.unpersist()
+    out = [(family, text, -float(np.mean([losses[s, i] for s in sorted(blocks.rows)]))) for i, (family, text) in enumerate(names)]
+    return mark_best(spark.createDataFrame(out, "family string, params string, mean_neg_log_loss double"))
+
+
+def _losses(blocks: Blocks, chances) -> dict[tuple[int, int], float]:
+    """Log loss of each point on each subset's held-out rows; ``chances(block)`` yields points and their probabilities."""
+    def add(block: Block) -> Iterator[tuple]:
+        held = replace(block, x=block.x[~block.learn], binned=block.binned[~block.learn])
+        y = block.y[~block.learn] == 1
+        for i, p in chances(held):
+            yield (block.subset, i), np.array([-np.log(np.clip(np.where(y, p, 1 - p), ev.EPS, 1 - ev.EPS)).sum(), len(y)])
+
+    totals = blocks.rdd.flatMap(add).reduceByKey(np.add).collectAsMap()
+    return {key: loss / n for key, (loss, n) in totals.items()}
+
+
+def _search_trees(blocks: Blocks, points: list[tuple]):
+    """Grows each set of trees that differs in more than its limits once, and serves every point from it."""
+    widest: dict[trees.Plan, trees.Plan] = {}
+    served: dict[int, list[tuple]] = {}
+    for subset, n in blocks.rows.items():
+        for i, family, p in points:
+            plan = md.tree_plan(family, p, subset, n)
+            alone = plan.loss != "share"  # a boosted tree's depth changes all trees after it
+            kind = replace(plan, trees=0, depth=plan.depth if alone else 0, least_split=plan.least_split if alone else 0)
+            known = widest.get(kind, plan)
+            widest[kind] = replace(plan, trees=max(plan.trees, known.trees), depth=max(plan.depth, known.depth), least_split=min(plan.least_split, known.least_split))
+            served.setdefault(subset, []).append((i, kind, plan))
+    grown = dict(zip(widest, trees.grow(blocks, list(widest.values()))))
+    sent = blocks.rdd.context.broadcast({s: ([(i, kind, plan) for i, kind, plan in own], {kind: grown[kind] for _, kind, _ in own}) for s, own in served.items()})
+
+    def chances(block: Block) -> Iterator[tuple]:
+        own, forests = sent.value[block.subset]
+        variants: dict[tuple, list] = {}
+        for i, kind, plan in own:
+            variants.setdefault((kind, plan.depth, plan.least_split), []).append((plan.trees, i))
+        for (kind, depth, least), wanted in variants.items():
+            total = np.zeros(len(block.binned))
+            for count, tree in enumerate(forests[kind], 1):
+                total = total + trees.values(tree if kind.loss != "share" else trees.pruned(tree, depth, least), block.binned)
+                for size, i in wanted:
+                    if size == count:
+                        yield i, trees.chance(kind.loss, total, count)
+
+    return chances
+
+
+def _search_logistic(blocks: Blocks, points: list[tuple]):
+    keys = [(s, i) for s in blocks.rows for i, _, _ in points]
+    weights = dict(zip(keys, margins.solve(blocks, [margins.Problem(s, p["C"], False) for s in blocks.rows for _, _, p in points], len(FEATURES), lambda _, x: x)))
+
+    def chances(block: Block) -> Iterator[tuple]:
+        for i, _, _ in points:
+            w = weights[block.subset, i]
+            yield i, 1 / (1 + np.exp(-(block.x @ w[:-1] + w[-1])))
+
+    return chances
+
+
+def _search_machines(folded: DataFrame, points: list[tuple], folds: int, outer: list[int]):
+    found = md.fit_machines(folded, [p for _, _, p in points], folds, outer)
+
+    def chances(block: Block) -> Iterator[tuple]:
+        for at, (i, _, _) in enumerate(points):
+            yield i, md.scaled_chances(found[block.subset, at].model)(block.x)
+
+    return chances
 
 
 def mark_best(df: DataFrame) -> DataFrame:
