@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import evaluation as ev
 from courtside.operators import models as md
+from courtside.operators import blocks
 from courtside.operators import splits as sp
 from courtside.operators import trees
 from courtside.operators.blocks import all_before_each, make_blocks, one_subset
@@ -109,13 +110,13 @@ def test_tree_takes_the_best_split_and_keeps_sibling_leaves_apart(spark):
 
 
 def test_smaller_limits_are_served_by_one_tree(spark):
-    blocks = make_blocks(one_subset(mirrored_rows(spark, 150).withColumn("label", F.col("result"))))
+    held = make_blocks(one_subset(mirrored_rows(spark, 150).withColumn("label", F.col("result"))))
     for split in ("squares", "entropy"):
-        whole, = trees.grow(blocks, [trees.Plan(0, 4, 4, split=split, columns=5, bagged=True)])
+        whole, = trees.grow(held, [trees.Plan(0, 4, 4, split=split, columns=5, bagged=True)])
         for depth, least in ((1, 2), (2, 60), (4, 90), (3, 2)):
-            alone, = trees.grow(blocks, [trees.Plan(0, 4, depth, split=split, columns=5, bagged=True, least_split=least)])
-            assert [trees.compact(trees.pruned(t, depth, least), blocks.edges[0]) for t in whole] == [trees.compact(t, blocks.edges[0]) for t in alone]
-    blocks.release()
+            alone, = trees.grow(held, [trees.Plan(0, 4, depth, split=split, columns=5, bagged=True, least_split=least)])
+            assert [trees.compact(trees.pruned(t, depth, least), held.edges[0]) for t in whole] == [trees.compact(t, held.edges[0]) for t in alone]
+    held.release()
 
 
 def test_shared_passes_grow_the_trees_of_separate_fits(spark, monkeypatch):
@@ -124,11 +125,20 @@ def test_shared_passes_grow_the_trees_of_separate_fits(spark, monkeypatch):
     settings = {**md.DEFAULTS["newton_boosting"], "rounds": 5, "depth": 3}
     shared = md.fit_trees("newton_boosting", all_before_each(rows.where("Season < 2006"), "Season"), settings)
     assert sorted(shared) == [2001, 2002, 2003, 2004, 2005]
-    monkeypatch.setattr(trees, "ON_DRIVER_BYTES", 0)
     for season, fitted in shared.items():
         assert md.to_json(md.fit("newton_boosting", rows.where(F.col("Season") < season), settings)) == md.to_json(fitted)
 
 
+@pytest.mark.parametrize("family,params", [("newton_boosting", {"rounds": 4, "depth": 3}), ("rbf_svm", {"components": 16, "calibration_folds": 2, "C": 10.0})])
+def test_many_blocks_give_the_model_of_one(spark, monkeypatch, family, params):
+    rows = mirrored_rows(spark, 120)
+    one = md.fit(family, rows, params)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 50)
+    many = md.fit(family, rows, params)
+    x = np.random.default_rng(1).normal(size=(200, len(FEATURES)))
+    assert np.allclose(md.chances(one)(x), md.chances(many)(x), atol=1e-6)
+
+
 def test_newton_boosting_learns(spark):
     rows = mirrored_rows(spark, 120)
     s = md.scored_rows(md.fit("newton_boosting", rows, {"rounds": 8, "depth": 2}), rows)
