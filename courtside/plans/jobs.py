@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.metrics import PROFILE_METRICS
-from courtside.operators import audits, features as feat, games as gm, rankings as rk
+from courtside.operators import audits, features as feat, games as gm, names, rankings as rk
 from courtside.operators import ratings as rt, seasons as ss, seeds as sd
+from courtside.operators.adjusted import adjusted_ratings
 from courtside.plans.common import Inputs, run_dir
 from courtside.schemas import GAME_COLUMNS, GAMES, INPUTS
 
@@ -67,6 +68,11 @@ def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.schedule_strength(Inputs(spark, data_dir).team_games())
 
 
+def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's offence and defence per season, adjusted for opponents and venue, from box scores alone."""
+    return adjusted_ratings(Inputs(spark, data_dir).team_games())
+
+
 def season_league_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.league_averages(Inputs(spark, data_dir).team_games())
 
@@ -114,6 +120,12 @@ def rating_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.rating_team_links(Inputs(spark, data_dir).rating_pages)
 
 
+def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A team for every spelling on the rating pages that is no team's name."""
+    inp = Inputs(spark, data_dir)
+    return names.suggest_aliases(rt.rating_team_links(inp.rating_pages), inp.teams, inp.aliases)
+
+
 def page_ratings_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.page_ratings_raw(Inputs(spark, data_dir).rating_pages)
 
