@@ -7,7 +7,7 @@ which the saved pages follow. Every function returns a Column and runs inside th
 
 from __future__ import annotations
 
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,21 +20,25 @@ LEFT_CLASS = r"(?is)\bclass\s*=\s*\"(?:[^\"]*\s)?td-left(?:\s[^\"]*)?\""
 TEAM_LINK = r"(?is)<a\b[^>]*\bhref\s*=\s*\"[^\"]*team\.php\?team=[^\"]+\"[^>]*>(.*?)</a>"
 SEASON_IN_URL = r"[?&]y=([0-9]+)"
 
-# Named character references; a non-breaking space counts as a space.
-NAMED_ENTITIES = {**{name: chr(n) for name, n in name2codepoint.items()}, "apos": "'", "nbsp": " "}
+# Named character references, the usual ones first as maps are searched from their start; a
+# non-breaking space counts as a space.
+USUAL_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
+NAMED_ENTITIES = USUAL_ENTITIES | {name[:-1]: text for name, text in html5.items() if name.endswith(";") and name[:-1] not in USUAL_ENTITIES}
+# Browsers read the numbers 128 to 159 as Windows-1252, which leaves five of them as they are.
+WINDOWS_CHARACTERS = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160))
 
 
 def _entity_map() -> Column:
-    pairs = []
-    for k, v in sorted(NAMED_ENTITIES.items()):
-        pairs += [F.lit(k), F.lit(v)]
-    return F.create_map(*pairs)
+    """All named references as one literal, which the planner turns into a map once."""
+    text = "\x01".join(f"{name}\x02{value}" for name, value in NAMED_ENTITIES.items())
+    return F.str_to_map(F.lit(text), F.lit("\x01"), F.lit("\x02"))
 
 
 def _code_point(n: Column) -> Column:
     """The character with Unicode code point ``n`` (as UTF-32 bytes decoded); U+FFFD if there is none."""
     valid = n.between(1, 0x10FFFF) & ~n.between(0xD800, 0xDFFF)
-    return F.decode(F.unhex(F.lpad(F.hex(F.when(valid, n).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+    own = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, n).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+    return F.when(n.between(128, 159), F.substring(F.lit(WINDOWS_CHARACTERS), (n - 127).cast("int"), F.lit(1))).otherwise(own)
 
 
 def decode_entities(text: Column) -> Column:

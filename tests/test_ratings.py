@@ -1,3 +1,5 @@
+from html import entities, unescape
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +115,11 @@ def test_a_season_whose_page_has_no_team_link_misses_every_required_alias(spark)
     pages = spark.createDataFrame([("https://ratings.example.test/index.php?y=2010&d=1", "<html></html>", None)], "url string, html string, fetched_at timestamp")
     aliases = spark.createDataFrame([("St. A", "Saint A", True), ("B", "Bee", False)], "alias string, canonical string, required boolean")
     assert [tuple(r) for r in rt.missing_required_aliases(pages, aliases).collect()] == [(2010, "St. A", "Saint A")]
+
+
+def test_every_named_reference_decodes_as_in_a_browser(spark):
+    names = [n for n in entities.html5 if n.endswith(";") and n != "nbsp;"]
+    texts = [f"a &{n} b" for n in names] + [f"&#{n};x" for n in (130, 146, 150, 159, 233, 0x1F600)] + ["&#x92;", "&unknown; & &amp;ccaron;"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = [r.d for r in df.select("i", H.decode_entities(F.col("t")).alias("d")).orderBy("i").collect()]
+    assert got == [unescape(t) for t in texts]
