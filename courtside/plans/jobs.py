@@ -267,7 +267,7 @@ def matchup_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_sentences(picks: DataFrame, path: str) -> None:
-    (picks.select(F.col("sentence").alias("prediction")).orderBy("prediction").coalesce(1)
+    (picks.select(F.col("sentence").alias("prediction")).repartition(1).sortWithinPartitions("prediction")
      .write.option("header", True).csv(path))
 
 
