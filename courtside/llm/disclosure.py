@@ -8,7 +8,10 @@ content of e, both estimated from how many documents of the corpus hold them:
 
     disclosure(t, e) = log(p(t, e) / (p(t) p(e))) / -log(p(e))        1: t never occurs without e
 
-Terms above one threshold are generalised, above a higher one removed.
+Terms above one threshold are generalised, above a higher one removed. Words inside identifiers
+count like all others, so a name is tied to the addresses that contain it. An estimate must also be
+sure: the lower confidence bound of p(e | t) has to lie above p(e), and a term seen beside an entity
+in one document only counts if it is written like a name there.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm import sieve
@@ -31,7 +34,9 @@ KINDS = ("email", "ip", "card", "phone", "term")
 GENERALISE = 0.8
 REMOVE = 0.95
 HELD_TERMS = 1 << 18  # terms that a task counts in memory before it passes them on
-COMMON_SHARE = 0.001  # terms in a larger share of all documents are few enough to be known to every task
+COMMON_SHARE = 0.001  # terms in a larger share of all documents are few: at most 1,000 times those of a mean document
+KNOWN_TERMS = 1 << 20  # up to this many of them are sent to every task
+SURENESS = 1.645  # standard errors below the estimate: a one-sided bound of 95%
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -39,7 +44,7 @@ _DIGIT = re.compile("[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TERM = re.compile("[A-Za-z\x80-\U0010ffff]{3,}")
+_TERM = re.compile("[A-Za-z\x80-\U0010ffff]+")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -86,21 +91,28 @@ def _entity(kind: str, value: str) -> str:
     return f"{kind}:{re.sub('[^0-9]', '', value) if kind in ('card', 'phone') else value.lower()}"
 
 
-def _terms(text: str, taken: list[tuple[str, int, int]]) -> dict[str, list[int]]:
-    """Where each term stands outside all identifiers, in lower case."""
+def _terms(text: str, taken: list[tuple[str, int, int]]) -> dict[str, tuple[list[int], bool]]:
+    """Each term of the text, in lower case: where it stands outside all identifiers, and whether it is written like a name there.
+
+    Names have a capital or, as in Chinese, letters without case.
+    """
     spans, at = sorted((a, b) for _, a, b in taken), 0
-    out: dict[str, list[int]] = {}
+    out: dict[str, tuple[list[int], bool]] = {}
     for m in _TERM.finditer(text):
         start, end = m.span()
         while at < len(spans) and spans[at][1] <= start:
             at += 1
+        term = m[0].encode().lower().decode()
+        starts, named = out.get(term, ([], True))
         if at == len(spans) or spans[at][0] >= end:
-            out.setdefault(m[0].encode().lower().decode(), []).append(start)
+            starts.append(start)
+            named = named and not m[0][0].islower()
+        out[term] = starts, named
     return out
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """``row``, ``doc_id``, ``found`` (direct identifiers), their ``entities``, and all ``terms`` beside any."""
+    """``row``, ``doc_id``, ``text_hash``, ``found`` (direct identifiers), their ``entities``, and all ``terms`` of texts with any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = row_ids()
         for batch in slices(batches, "text"):
@@ -109,17 +121,17 @@ def _scan(docs: DataFrame) -> DataFrame:
                 spans = direct_identifiers(text)
                 found.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
                 entities.append(sorted({_entity(k, text[a:b]) for k, a, b in spans}))
-                terms.append([{"term": t, "starts": at} for t, at in _terms(text, spans).items()] if spans else [])
+                terms.append([{"term": t, "starts": at, "named": named} for t, (at, named) in _terms(text, spans).items()] if spans else [])
             yield pa.RecordBatch.from_arrays([
-                pa.array([next(rows) for _ in found], pa.int64()), batch.column("doc_id"),
+                pa.array([next(rows) for _ in found], pa.int64()), batch.column("doc_id"), batch.column("text_hash"),
                 pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))),
                 pa.array(entities, pa.list_(pa.string())),
-                pa.array(terms, pa.list_(pa.struct([("term", pa.string()), ("starts", pa.list_(pa.int64()))]))),
-            ], ["row", "doc_id", "found", "entities", "terms"])
+                pa.array(terms, pa.list_(pa.struct([("term", pa.string()), ("starts", pa.list_(pa.int64())), ("named", pa.bool_())]))),
+            ], ["row", "doc_id", "text_hash", "found", "entities", "terms"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"row bigint, doc_id {kind}, found array<struct<kind:string,start:bigint,end:bigint>>, entities array<string>, terms array<struct<term:string,starts:array<bigint>>>",
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        run, f"row bigint, doc_id {kind}, text_hash bigint, found array<struct<kind:string,start:bigint,end:bigint>>, entities array<string>, terms array<struct<term:string,starts:array<bigint>,named:boolean>>",
     )
 
 
@@ -158,7 +170,7 @@ def _document_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _candidates(scanned: DataFrame, with_term: DataFrame, total: int, generalise: float) -> DataFrame:
-    """``row``, ``term``, ``starts``, ``holders`` and ``with_entity``: the terms that may disclose an entity of their document.
+    """``row``, ``term``, ``starts``, ``named``, ``holders`` and ``with_entity``: the terms that may disclose an entity of their document.
 
     Entities that stand in the same documents are disclosed alike, so they count as one, named
     by these documents (``holders``): a long list of addresses costs no more than a single one.
@@ -170,23 +182,31 @@ def _candidates(scanned: DataFrame, with_term: DataFrame, total: int, generalise
     )
     held = stored(held.select("entity", "with_entity", F.concat_ws(":", "with_entity", "_a", "_b").alias("holders")), "entity-holders")
     groups = own.join(held, "entity").groupBy("row").agg(F.collect_set(F.struct("holders", "with_entity")).alias("groups"))
-    common = with_term.where(F.col("with_term") > COMMON_SHARE * total)
+    common = stored(with_term.where(F.col("with_term") > COMMON_SHARE * total), "common-terms")
+    if common.count() <= KNOWN_TERMS:
+        common = F.broadcast(common)
     in_reach = lambda g: F.coalesce("with_term", F.lit(0)) <= 1.000001 * total * F.pow(g["with_entity"] / F.lit(float(total)), F.lit(generalise))
     return (
         scanned.select("row", "terms").join(groups, "row").select("row", "groups", F.inline("terms"))
-        .join(F.broadcast(common), "term", "left")
-        .select("row", "term", "starts", F.inline(F.filter("groups", in_reach)))
+        .join(common, "term", "left")
+        .select("row", "term", "starts", "named", F.inline(F.filter("groups", in_reach)))
     )
 
 
-def find_disclosures(docs: DataFrame, min_documents: int = 1, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
-    """Per row: ``doc_id`` and ``spans``, an array of (kind, start, end, action).
+def _surely(part: Column, whole: Column) -> Column:
+    """Lower confidence bound (Wilson) of a share of which ``part`` in ``whole`` cases were seen."""
+    share, z2 = part / whole, SURENESS**2
+    return (share + z2 / (2 * whole) - SURENESS * F.sqrt((share * (1 - share) + z2 / (4 * whole)) / whole)) / (1 + z2 / whole)
+
+
+def find_disclosures(docs: DataFrame, min_documents: int = 2, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
+    """Per row: ``doc_id``, ``text_hash`` and ``spans``, an array of (kind, start, end, action).
 
     Direct identifiers come first, by kind, with the action "mask". Spans of kind "term" are
     words that disclose an identifier of the same document by ``generalise`` or more
     ("generalise") or ``remove`` or more ("remove"), wherever they stand in it. Counts cover
-    every document, each as a whole; pairs found together in fewer than ``min_documents`` are
-    passed over. Texts without personal data have no spans; nor have null and empty texts. A
+    every document, each as a whole; words found together with an identifier in fewer than
+    ``min_documents`` are passed over, unless written like names. Texts without personal data have no spans; nor have null and empty texts. A
     repeated row counts as a document of its own.
     """
     bound_batches(docs.sparkSession)
@@ -197,8 +217,9 @@ def find_disclosures(docs: DataFrame, min_documents: int = 1, generalise: float
     content = F.log(F.lit(float(max(total, 1))) / F.col("with_entity"))
     shared = F.log(F.col("together") * F.lit(float(total)) / (F.col("with_term") * F.col("with_entity")))
     revealing = (
-        candidates.groupBy("holders", "with_entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= min_documents)
-        .join(with_term, "term")
+        candidates.groupBy("holders", "with_entity", "term").agg(F.count("*").alias("together"), F.bool_and("named").alias("named"))
+        .where((F.col("together") >= min_documents) | F.col("named"))
+        .join(with_term, "term").where(_surely(F.col("together"), F.col("with_term")) > F.col("with_entity") / F.lit(float(max(total, 1))))
         .withColumn("disclosure", F.when(content > 0, shared / content).otherwise(0.0))
         .where(F.col("disclosure") >= generalise)
         .select("holders", "term", F.when(F.col("disclosure") >= remove, "remove").otherwise("generalise").alias("action"))
@@ -212,14 +233,15 @@ def find_disclosures(docs: DataFrame, min_documents: int = 1, generalise: float
     as_span = lambda s, kind, action: F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"), action.alias("action"))
     direct = F.transform("found", lambda s: as_span(s, s["kind"], F.lit("mask")))
     indirect = F.transform("terms", lambda s: as_span(s, F.lit("term"), s["action"]))
-    return scanned.select("row", "doc_id", "found").join(terms, "row", "left").select("doc_id", F.when(F.col("terms").isNull(), direct).otherwise(F.concat(direct, indirect)).alias("spans"))
+    return scanned.select("row", "doc_id", "text_hash", "found").join(terms, "row", "left").select("doc_id", "text_hash", F.when(F.col("terms").isNull(), direct).otherwise(F.concat(direct, indirect)).alias("spans"))
 
 
-def sanitise(docs: DataFrame, disclosures: DataFrame) -> DataFrame:
+def sanitise(docs: DataFrame, disclosures: DataFrame, spans: str | None = None) -> DataFrame:
     """The documents with each span replaced: identifiers by their kind, revealing terms by
     what they are in general (<name> if capitalised, else <word>) or by nothing.
 
-    ``disclosures`` comes from :func:`find_disclosures`; each ``doc_id`` must stand in one row.
+    ``disclosures`` comes from :func:`find_disclosures` for the same documents. Repeated rows stay, each
+    redacted alike. With ``spans``, a column of that name holds what was replaced; it is empty where nothing was.
     """
     @F.pandas_udf("string")
     def redact(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -238,6 +260,8 @@ def sanitise(docs: DataFrame, disclosures: DataFrame) -> DataFrame:
             out.append("".join([*parts, text[at:]]))
         return pd.Series(out, dtype=object)
 
-    spans = disclosures.where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    joined = docs.select(F.struct("*").alias("document")).join(spans, F.col("document.doc_id") == F.col("_id"), "left")
-    return joined.select(*[redact("document.text", "_spans").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
+    found = disclosures.where(F.size("spans") > 0).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.first("spans").alias("_spans"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("document.text") == F.col("_hash"))
+    joined = docs.select(F.struct("*").alias("document")).join(found, same, "left")
+    columns = [redact("document.text", "_spans").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns]
+    return joined.select(*columns, *([F.coalesce("_spans", F.array()).alias(spans)] if spans else []))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtside.llm import (
     contamination, disclosure, harmonic, language, licenses, lines, manifest, packing, quality, sharding, simhash, urls, whitening,
 )
+from courtside.llm.tables import stored
 
 #: Host, path prefix and verdict of the standing URL rules; a rule holds for its host and all subdomains.
 URL_RULES: list[tuple[str, str, str]] = [
@@ -66,13 +67,15 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 16) -> Da
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spans of personal data, and of terms that disclose it, in each document."""
-    found = disclosure.find_disclosures(_table(spark, data_dir, "documents"))
+    """Spans of personal data, and of terms that disclose it, in each document, and a digest of the text without them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = disclosure.sanitise(docs, stored(disclosure.find_disclosures(docs), "disclosures"), "spans")
     written = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id", *[count(k) for k in ("email", "ip", "card", "phone")],
         F.sha2(written(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+        F.sha2("text", 256).alias("sanitised_sha256"),
     )
 
 

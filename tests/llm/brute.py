@@ -1,5 +1,6 @@
 """Plain, slow versions of the text operations, on lists of (doc_id, text)."""
 
+import math
 import re
 from collections import defaultdict
 
@@ -105,3 +106,25 @@ def groups(prints, radius=2):
                 if part[b] > part[a] and (x ^ y).bit_count() <= radius:
                     part[b], changed = part[a], True
     return part
+
+
+def revealing_terms(texts, generalise, remove, min_documents):
+    """For each text, the (term, action) pairs that disclose one of its e-mail addresses; every pair of term and address is tried."""
+    total = len(texts)
+    words = [{ascii_lower(w) for w in re.findall("[A-Za-z\x80-\U0010ffff]+", t)} for t in texts]
+    mails = [{t[a:b].lower() for kind, a, b in identifiers(t) if kind == "email"} for t in texts]
+    out = [{} for _ in texts]
+    for mail in set().union(*mails):
+        held = [i for i in range(total) if mail in mails[i]]
+        for term in set().union(*(words[i] for i in held)):
+            n, k = sum(term in w for w in words), sum(term in words[i] for i in held)
+            outside = {i: [m[0] for m in re.finditer("[A-Za-z\x80-\U0010ffff]+", re.sub("[^ ]*@[^ ]*", "", texts[i])) if ascii_lower(m[0]) == term] for i in held}
+            named = all(not m[0].islower() for found in outside.values() for m in found)
+            share, z = k / n, 1.645
+            low = (share + z * z / (2 * n) - z * math.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+            score = math.log(k * total / (n * len(held))) / math.log(total / len(held)) if len(held) < total else 0
+            if (k >= min_documents or named) and low > len(held) / total and score >= generalise - 1e-12:
+                for i in held:
+                    if outside[i]:
+                        out[i][term] = max(out[i].get(term, ""), "remove" if score >= remove - 1e-12 else "generalise")
+    return [set(o.items()) for o in out]

@@ -190,6 +190,37 @@ def test_terms_disclose_from_anywhere_in_the_document(spark):
     assert not any(spans[i] for i in range(len(filler)))
 
 
+def test_names_inside_addresses_and_short_names(spark):
+    # invented people and addresses
+    filler = [" ".join(t.split()) for t in made_up_texts(300, seed=9)[0]]
+    rows = [(i, t) for i, t in enumerate(filler)]
+    rows += [(1000, "Smithers wrote quickly about stone, see smithers@mail.example.com")]
+    rows += [(1001 + i, f"{filler[i]} smithers@mail.example.com") for i in range(5)]
+    rows += [(2000, "\u738b\u82b3 wandered, fang@post.example.com")] * 2 + [(None, "Ottokar: otto@post.example.com")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = disclosure.find_disclosures(docs)
+    clean = disclosure.sanitise(docs, found, "spans").collect()
+    assert len(clean) == len(rows)
+    text = {r.doc_id: r.text for r in clean}
+    assert text[1000] == " wrote quickly about stone, see <email>"
+    assert text[1001] == f"{filler[0]} <email>"
+    assert "\u738b\u82b3" not in text[2000] and "<email>" in text[2000]
+    assert "Ottokar" not in text[None]
+
+
+def test_disclosing_terms_against_brute_force(spark):
+    # invented texts in which a few people's addresses stand beside their own rare words
+    rng = random.Random(4)
+    texts = made_up_texts(120, seed=12)[0]
+    for k in range(60):
+        who = rng.randrange(9)
+        texts.append(f"{rng.choice(texts[:100])} {rng.choice(['Rare', 'rare', 'odd'])}{'abcdefghi'[who]} {rng.choice('uvwxyz') * 3} p{who}@mail{who % 3}.example.org")
+    found = disclosure.find_disclosures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r.doc_id: {(texts[r.doc_id][s["start"] : s["end"]].lower(), s["action"]) for s in r.spans if s["kind"] == "term"} for r in found.collect()}
+    want = brute.revealing_terms(texts, disclosure.GENERALISE, disclosure.REMOVE, 2)
+    assert got == dict(enumerate(want)) and sum(map(len, want)) > 20
+
+
 def test_line_dedup(docs, texts):
     done = lines.dedup_lines(docs).select("document.doc_id", "n_lines", "n_dropped", F.coalesce("kept", F.lit("")).alias("kept"))
     want = {i: rest for i, *rest in brute.deduped_lines(list(enumerate(texts)))}
