@@ -8,7 +8,7 @@ are never shuffled. Only the small per-row results take part in joins and aggreg
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import html as H
@@ -23,28 +23,16 @@ LEFT_CELLS_PER_ROW = 8
 RATING_VALUES = ("AdjO", "AdjD", "AdjEM")
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Hash-partition pages by url over all cores before the text extraction.
-
-    Extraction is CPU work per page; a handful of large pages stored in one file would
-    otherwise be parsed by a single task. Grouping by url afterwards reuses this
-    partitioning.
-    """
-    spark = pages.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return pages.repartition(n, "url")
-
-
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """Each url once, as last fetched."""
-    latest = F.max_by(F.struct("html", "fetched_at"), "fetched_at")
-    return (spread_pages(pages).groupBy("url").agg(latest.alias("p"))
-            .select("url", F.col("p.html").alias("html"), F.col("p.fetched_at").alias("fetched_at")))
+def latest_rows(pages: DataFrame) -> DataFrame:
+    """``url``, ``fetched_at`` and ``rows`` (see :func:`team_rows`) of each url as last fetched. Only the parsed rows are shuffled."""
+    parsed = pages.select("url", "fetched_at", team_rows(F.col("html")).alias("rows"))
+    latest = F.max_by(F.struct("rows", "fetched_at"), "fetched_at")
+    return parsed.groupBy("url").agg(latest.alias("p")).select("url", "p.fetched_at", "p.rows")
 
 
 def rating_cells(pages: DataFrame) -> DataFrame:
     """Every td cell of every page in document order: url, Season, pos, is_left, text."""
-    cells = spread_pages(pages).select("url", H.season_from_url(F.col("url")).alias("Season"),
+    cells = pages.select("url", H.season_from_url(F.col("url")).alias("Season"),
                                        F.posexplode(H.td_cells(F.col("html"))).alias("pos", "cell"))
     return cells.select("url", "Season", F.col("pos").cast("int"),
                         H.cell_is_left(F.col("cell")).alias("is_left"),
@@ -53,7 +41,7 @@ def rating_cells(pages: DataFrame) -> DataFrame:
 
 def rating_team_links(pages: DataFrame) -> DataFrame:
     """Team-link names of each page in document order: url, Season, pos, TeamName."""
-    links = spread_pages(pages).select("url", H.season_from_url(F.col("url")).alias("Season"),
+    links = pages.select("url", H.season_from_url(F.col("url")).alias("Season"),
                                        F.posexplode(H.team_links(F.col("html"))).alias("pos", "link"))
     return links.select("url", "Season", F.col("pos").cast("int"),
                         H.inner_text(F.col("link")).alias("TeamName"))
@@ -77,31 +65,34 @@ def page_ratings_raw(pages: DataFrame) -> DataFrame:
     adj_d = F.filter(left, lambda c, i: i % LEFT_CELLS_PER_ROW == 1)
     zipped = F.arrays_zip(names.alias("TeamName"), _texts(adj_o).alias("AdjO"),
                           _texts(adj_d).alias("AdjD"), _texts(em).alias("AdjEM"))
-    rows = spread_pages(pages).select("url", H.season_from_url(F.col("url")).alias("Season"),
+    rows = pages.select("url", H.season_from_url(F.col("url")).alias("Season"),
                                       F.posexplode(zipped).alias("pos", "r"))
     return rows.select("url", "Season", F.col("pos").cast("int"), F.col("r.TeamName").alias("TeamName"),
                        *[parse_number(F.col(f"r.{v}")).alias(v) for v in RATING_VALUES])
 
 
-def page_team_rows(pages: DataFrame) -> DataFrame:
-    """One row per table row with exactly 21 td cells, names as spelled on the page.
+def team_rows(html: Column) -> Column:
+    """The table rows with exactly 21 td cells: TeamName as spelled on the page, AdjO, AdjD and AdjEM.
 
-    Columns: url, Season, TeamName, AdjO, AdjD, AdjEM. Header rows hold only th cells
-    and yield nothing.
+    Header rows hold only th cells and yield nothing.
     """
-    rows = pages.select("url", H.season_from_url(F.col("url")).alias("Season"),
-                        F.explode(H.tr_rows(F.col("html"))).alias("tr"))
-    cells = rows.select("url", "Season", "tr", H.td_cells(F.col("tr")).alias("cells"))
-    cells = cells.where(F.size("cells") == CELLS_PER_ROW)
-    left = F.filter(F.col("cells"), lambda c: H.cell_is_left(c))
-    link = F.regexp_extract(F.col("tr"), H.TEAM_LINK, 1)
-    return cells.select(
-        "url", "Season",
-        H.inner_text(link).alias("TeamName"),
-        parse_number(H.cell_text(F.get(left, 0))).alias("AdjO"),
-        parse_number(H.cell_text(F.get(left, 1))).alias("AdjD"),
-        parse_number(H.cell_text(F.col("cells")[ADJ_EM_CELL])).alias("AdjEM"),
-    )
+    def values(row: Column) -> Column:
+        return F.struct(
+            H.inner_text(F.regexp_extract(row["tr"], H.TEAM_LINK, 1)).alias("TeamName"),
+            parse_number(H.cell_text(F.get(row["left"], 0))).alias("AdjO"),
+            parse_number(H.cell_text(F.get(row["left"], 1))).alias("AdjD"),
+            parse_number(H.cell_text(F.get(row["cells"], ADJ_EM_CELL))).alias("AdjEM"),
+        )
+
+    rows = F.transform(H.tr_rows(html), lambda tr: F.struct(tr.alias("tr"), H.td_cells(tr).alias("cells")))
+    rows = F.filter(rows, lambda r: F.size(r["cells"]) == CELLS_PER_ROW)
+    rows = F.transform(rows, lambda r: F.struct(r["tr"].alias("tr"), r["cells"].alias("cells"), F.filter(r["cells"], lambda c: H.cell_is_left(c)).alias("left")))
+    return F.transform(rows, values)
+
+
+def page_team_rows(latest: DataFrame) -> DataFrame:
+    """One row per team row of :func:`latest_rows`: url, Season, TeamName, AdjO, AdjD, AdjEM."""
+    return latest.select("url", H.season_from_url(F.col("url")).alias("Season"), F.inline("rows"))
 
 
 def canonical_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -118,7 +109,7 @@ def canonical_names(rows: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def build_ratings(pages: DataFrame, aliases: DataFrame, keep_url: bool = False) -> DataFrame:
     """One ratings row per team row of each season's latest pages, names canonical."""
-    rows = canonical_names(page_team_rows(latest_pages(pages)), aliases)
+    rows = canonical_names(page_team_rows(latest_rows(pages)), aliases)
     cols = (["url"] if keep_url else []) + ["Season", "TeamName", *RATING_VALUES]
     return rows.select(*cols)
 
