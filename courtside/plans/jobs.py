@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.metrics import PROFILE_METRICS
 from courtside.operators import audits, features as feat, games as gm, names, rankings as rk
-from courtside.operators import ratings as rt, seasons as ss, seeds as sd
+from courtside.operators import ratings as rt, rpi, seasons as ss, seeds as sd
 from courtside.operators.adjusted import adjusted_ratings
 from courtside.plans.common import Inputs, run_dir
 from courtside.schemas import GAME_COLUMNS, GAMES, INPUTS
@@ -68,6 +68,18 @@ def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.schedule_strength(Inputs(spark, data_dir).team_games())
 
 
+def rpi_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's RPI and rank on each ranking day, from box scores alone.
+
+    Also writes the ranks in the form of the rankings table, with SystemName RPI, to stand in for it.
+    """
+    out = run_dir(spark, data_dir, "rpi")
+    rpi.rpi_rankings(Inputs(spark, data_dir).team_games()).write.parquet(f"{out}/index")
+    index = spark.read.parquet(f"{out}/index")
+    index.select("Season", "RankingDayNum", F.lit("RPI").alias("SystemName"), "TeamID", "OrdinalRank").write.parquet(f"{out}/rankings")
+    return index
+
+
 def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's offence and defence per season, adjusted for opponents and venue, from box scores alone."""
     return adjusted_ratings(Inputs(spark, data_dir).team_games())
