@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import audits
 from courtside.operators import games as gm
+from courtside.operators.seasons import season_profiles
 from tests.helpers import box, game_row, games_df
 
 GOOD_W = box(30, 60, 5, 15, 10, 14, 10, 25, 15, 10, 5, 3, 15)
@@ -44,3 +45,19 @@ def test_team_games_two_rows_per_game(spark):
     tg = gm.team_games(gm.clean_games(games_df(spark, rows())))
     assert tg.count() == 4
     assert tg.where(F.col("won")).count() == 2
+
+
+def test_games_by_team_are_the_sides_of_the_clean_games(spark):
+    unusual = game_row(2018, 15, 11, 675, 12, 62, dict(GOOD_W, FGM=330, FGA=400), dict(GOOD_L, Blk=None, PF=-3))
+    raw = games_df(spark, rows() + [unusual, unusual])
+    expected = gm.team_games(gm.clean_games(raw))
+    dealt = gm.games_by_team(raw).select(*expected.columns)
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, expected.collect()))
+    assert dealt.where("own.FGM = 330").count() == 1
+
+
+def test_season_profiles_shuffle_games_once(spark):
+    profiles = season_profiles(gm.games_by_team(games_df(spark, rows())))
+    plan = profiles._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert profiles.count() == 4
