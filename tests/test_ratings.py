@@ -123,3 +123,12 @@ def test_every_named_reference_decodes_as_in_a_browser(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     got = [r.d for r in df.select("i", H.decode_entities(F.col("t")).alias("d")).orderBy("i").collect()]
     assert got == [unescape(t) for t in texts]
+
+
+def test_pages_of_one_file_are_parsed_by_many_tasks(spark, tmp_path):
+    html = '<table><tr><td class="td-left">1</td></tr></table>'
+    pages = spark.createDataFrame([(f"https://x.test/?y={y}", html) for y in range(2003, 2023)], "url string, html string")
+    pages.coalesce(1).write.parquet(str(tmp_path / "pages"))
+    cells = rt.rating_cells(spark.read.parquet(str(tmp_path / "pages")))
+    assert cells.count() == 20
+    assert cells.select(F.spark_partition_id()).distinct().count() > 2
