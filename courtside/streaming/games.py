@@ -1,7 +1,7 @@
 """Streaming ingest of box scores and running team records.
 
-Both jobs read a folder of Parquet files with the games schema as a file stream, one
-file per micro-batch in arrival order, and keep no row out for lateness (there is no
+Both jobs read a folder of Parquet files with the games schema as a file stream, a given
+number of files per micro-batch in arrival order, and keep no row out for lateness (there is no
 watermark: a game delivered years late still counts).
 
 ``ingest_games`` collects games by identity through ``foreachBatch``: each micro-batch appends
@@ -9,8 +9,8 @@ its quarantined rows and a per-game delta (earliest delivery, delivery count) un
 of this attempt, and notes the attempt last. Of a batch replayed after a failure only one noted
 attempt counts, and the clean table is the merge of these deltas (:func:`clean_table`).
 
-``team_records_stream`` is a stateful query: streaming de-duplication on the game
-identity drops re-deliveries and repeats, invalid games are filtered, and a streaming
+``team_records_stream`` is a stateful query: invalid games are filtered, streaming
+de-duplication on the game identity drops re-deliveries and repeats, and a streaming
 aggregation keeps wins and losses per (Season, TeamID) in the state store, emitting
 updated rows each batch.
 """
@@ -45,9 +45,9 @@ def _write_batch(out: str):
     return write
 
 
-def ingest_games(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> None:
+def ingest_games(spark: SparkSession, landing_dir: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Process every file now in ``landing_dir`` and stop; rerun to pick up new files."""
-    query = (game_stream(spark, landing_dir).writeStream
+    query = (game_stream(spark, landing_dir, files_per_batch).writeStream
              .foreachBatch(_write_batch(out))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -81,11 +81,13 @@ def _records_batch(out: str):
     return write
 
 
-def team_records_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> None:
-    """Maintain wins and losses per team-season from the stream; stops when caught up."""
-    raw = game_stream(spark, landing_dir)
-    games = gm.with_validity(raw.dropDuplicates(GAME_COLUMNS)).where(F.col("reason").isNull())
-    sides = games.select("Season", F.inline(F.array(
+def team_records_stream(spark: SparkSession, landing_dir: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    """Maintain wins and losses per team-season from the stream; stops when caught up.
+
+    Every game ever counted is kept in the state store, so only valid ones go there, packed.
+    """
+    valid = game_stream(spark, landing_dir, files_per_batch).where(~gm.is_invalid())
+    sides = gm.packed(valid.select(*GAME_COLUMNS)).dropDuplicates().select("Season", F.inline(F.array(
         F.struct(F.col("WTeamID").alias("TeamID"), F.lit(True).alias("won")),
         F.struct(F.col("LTeamID").alias("TeamID"), F.lit(False).alias("won")))))
     counts = sides.groupBy("Season", "TeamID").agg(

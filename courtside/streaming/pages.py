@@ -26,8 +26,8 @@ def _write_batch(out: str):
     return write
 
 
-def ingest_pages(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> None:
-    stream = spark.readStream.schema(RATING_PAGES).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+def ingest_pages(spark: SparkSession, landing_dir: str, out: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    stream = spark.readStream.schema(RATING_PAGES).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     query = (stream.writeStream.foreachBatch(_write_batch(out))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

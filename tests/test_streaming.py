@@ -1,5 +1,7 @@
 """Streams that deliver the same input more than once."""
 
+from courtside.operators.games import clean_games, team_games
+from courtside.operators.seasons import records
 from courtside.schemas import GAMES, RATING_PAGES
 from courtside.streaming import games, pages
 
@@ -25,3 +27,14 @@ def test_a_replayed_batch_of_games_counts_once(spark, small_dir, tmp_path):
     assert tally() == once > 0
     write(batch, 1)
     assert tally() == 2 * once
+
+
+def test_records_count_each_game_once_over_batches_of_several_files(spark, small_dir, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    raw = spark.read.schema(GAMES).parquet(f"{small_dir}/games.parquet").where("Season = 2010")
+    for _ in range(2):
+        raw.repartition(3).write.mode("append").parquet(landing)
+        games.team_records_stream(spark, landing, out, checkpoint, files_per_batch=2)
+    assert spark.read.parquet(f"{out}/updates").select("batch_id").distinct().count() <= 4
+    expected = records(team_games(clean_games(raw)))
+    assert sorted(games.current_records(spark, out).collect()) == sorted(expected.collect())
