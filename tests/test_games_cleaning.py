@@ -61,3 +61,12 @@ def test_season_profiles_shuffle_games_once(spark):
     plan = profiles._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert profiles.count() == 4
+
+
+def test_only_the_given_teams_games_are_kept(spark):
+    raw = games_df(spark, rows())
+    of = spark.createDataFrame([(2018, 1, "W01"), (2018, 1, "W01"), (2018, 4, "X02"), (2017, 3, "Y03")], "Season int, TeamID bigint, Seed string")
+    kept = gm.games_by_team(raw, of)
+    every = gm.games_by_team(raw)
+    assert sorted(r.TeamID for r in kept.collect()) == [1, 4]
+    assert kept.exceptAll(every.where("TeamID in (1, 4)")).isEmpty()
