@@ -33,15 +33,12 @@ def game_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
 
 def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = gm.with_validity(batch).persist()
         name = uuid.uuid4().hex
         attempt = F.lit(name).alias("attempt")
-        flagged.where(F.col("reason").isNotNull()).select("*", attempt).write.mode("append").parquet(f"{out}/quarantine")
-        delta = gm.collapse_deliveries(flagged.where(F.col("reason").isNull()).drop("reason"))
-        delta.select("*", attempt).write.mode("append").parquet(f"{out}/deltas")
+        gm.quarantine(batch).select("*", attempt).write.mode("append").parquet(f"{out}/quarantine")
+        gm.clean_games(batch).select("*", attempt).write.mode("append").parquet(f"{out}/deltas")
         done = batch.sparkSession.createDataFrame([(batch_id, name)], "batch_id bigint, attempt string")
         done.coalesce(1).write.mode("append").parquet(f"{out}/attempts")
-        flagged.unpersist()
     return write
 
 
@@ -63,11 +60,8 @@ def _counted(spark: SparkSession, out: str, table: str) -> DataFrame:
 
 def clean_table(spark: SparkSession, out: str) -> DataFrame:
     """The clean game table: all deltas merged by game identity."""
-    deltas = _counted(spark, out, "deltas")
-    return (deltas.groupBy(*GAME_COLUMNS)
-            .agg(F.min("first_loaded_at").alias("first_loaded_at"),
-                 F.sum("deliveries").cast("bigint").alias("deliveries"))
-            .select(*GAME_COLUMNS, "first_loaded_at", "deliveries"))
+    deltas = _counted(spark, out, "deltas").select(*GAME_COLUMNS, "first_loaded_at", "deliveries")
+    return gm.once_per_game(deltas, first_loaded_at=F.min("first_loaded_at"), deliveries=F.sum("deliveries").cast("bigint"))
 
 
 def quarantine_table(spark: SparkSession, out: str) -> DataFrame:
