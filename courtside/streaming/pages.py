@@ -20,9 +20,10 @@ from courtside.schemas import RATING_PAGES
 
 def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest, written = rt.latest_rows(batch), F.lit(f"{batch_id:012d}-{uuid.uuid4().hex}").alias("written")
-        rt.page_team_rows(latest).select("*", written).write.mode("append").parquet(f"{out}/rows")
-        latest.select("url", "fetched_at", written).write.mode("append").parquet(f"{out}/fetches")
+        written = F.lit(f"{batch_id:012d}-{uuid.uuid4().hex}").alias("written")
+        rt.page_team_rows(rt.latest_rows(batch)).select("*", written).write.mode("append").parquet(f"{out}/rows")
+        fetched = batch.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))  # needs no parsing
+        fetched.select("url", "fetched_at", written).write.mode("append").parquet(f"{out}/fetches")
     return write
 
 
