@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import audits
 from courtside.operators import games as gm
+from courtside.operators.membership import may_be_in
 from courtside.operators.seasons import season_profiles
 from tests.helpers import box, game_row, games_df
 
@@ -70,3 +71,19 @@ def test_only_the_given_teams_games_are_kept(spark):
     every = gm.games_by_team(raw)
     assert sorted(r.TeamID for r in kept.collect()) == [1, 4]
     assert kept.exceptAll(every.where("TeamID in (1, 4)")).isEmpty()
+
+
+def test_other_teams_games_stay_where_they_are_read(spark):
+    of = spark.range(2000).selectExpr("2018 as Season", "3 * id as TeamID")
+    sides = spark.range(6000).selectExpr("2018 as Season", "id as TeamID")
+    passed = {r.TeamID for r in sides.where(may_be_in(of, "Season", "TeamID")).collect()}
+    assert passed >= set(range(0, 6000, 3)) and len(passed) < 2050
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = gm.games_by_team(games_df(spark, rows()), of)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("Exchange hashpartitioning(Season") < plan.index("getbit(")
+        assert [r.TeamID for r in kept.collect()] == [3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
