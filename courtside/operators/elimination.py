@@ -55,7 +55,7 @@ def eliminate(training: DataFrame, C: float = 1.0, choose_through: int = CHOOSE_
     rows = feat.complete(training).withColumns({"label": F.col("result"), "group": F.lit(0)})
     choice = rows.where(F.col("Season") <= train_through).withColumns({"subset": F.lit(CHOICE), "learn": F.col("Season") <= choose_through})
     test = rows.withColumns({"subset": F.lit(TEST), "learn": F.col("Season") <= train_through})
-    blocks = make_blocks(choice.unionByName(test))
+    blocks = make_blocks(choice.unionByName(test), bins=False)
     left = tuple(range(len(FEATURES)))
     steps = [(None, left, held_out_losses(blocks, CHOICE, [left], C)[0])]
     while len(left) > 1:
