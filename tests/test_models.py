@@ -77,6 +77,22 @@ def test_families_beat_chance(spark, family):
         assert ev.metrics(s, []).first().log_loss < 0.693
 
 
+def test_linear_machine_needs_few_passes(spark):
+    rows = mirrored_rows(spark, 200)
+    spark.sparkContext.setJobGroup("linear machine", "fit")
+    try:
+        fitted = md.fit("linear_svm", rows)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("linear machine")) < 100
+    scaled = fitted.scaler.transform(rows).toPandas()
+    x, sign = scaled[list(FEATURES)].to_numpy(), 2 * scaled["result"].to_numpy() - 1
+    loss = lambda w: w[:-1] @ w[:-1] / 2 + 10 * np.maximum(0, 1 - sign * (x @ w[:-1] + w[-1])).sum()
+    best = np.append(fitted.model["weights"], fitted.model["intercept"])
+    rng = np.random.RandomState(3)
+    assert all(loss(best) <= loss(best + step * rng.normal(size=len(best))) * (1 + 1e-6) for step in (0.1, 0.01, 0.001) for _ in range(50))
+
+
 def test_single_tree_beats_chance_on_tournament_games(spark):
     from courtside.plans.modeling import decision_tree_scores
     scores = ev.metrics(decision_tree_scores(spark, os.path.join(data_root(), "sf0.01")), []).first()
